@@ -40,17 +40,26 @@ def condition_index(code: Column | str) -> Column:
     )
 
 
+def pick_label(index: Column | str, names: tuple[str, ...]) -> Column:
+    """The name at a 0-based index; NULL or out-of-list indices give NULL.
+
+    A ``when`` chain rather than ``element_at``: a NULL index must never select an element.
+    """
+    idx = _col(index).cast("int")
+    expr = F.when(idx == 0, F.lit(names[0]))
+    for i, name in enumerate(names[1:], start=1):
+        expr = expr.when(idx == i, F.lit(name))
+    return expr
+
+
 def condition_label(code: Column | str) -> Column:
     """Condition name for a weather code; a NULL code reads as 'cloudy'."""
-    idx = condition_index(code)
-    names = F.array(*[F.lit(n) for n in CONDITIONS])
-    return F.coalesce(F.element_at(names, idx + 1), F.lit("cloudy"))
+    return F.coalesce(pick_label(condition_index(code), CONDITIONS), F.lit("cloudy"))
 
 
 def condition_name(index: Column | str) -> Column:
     """Name of a condition index (0-7)."""
-    names = F.array(*[F.lit(n) for n in CONDITIONS])
-    return F.element_at(names, _col(index).cast("int") + 1)
+    return pick_label(index, CONDITIONS)
 
 
 def compass_index(degrees: Column | str) -> Column:
@@ -60,8 +69,7 @@ def compass_index(degrees: Column | str) -> Column:
 
 
 def compass_label(index: Column | str) -> Column:
-    names = F.array(*[F.lit(n) for n in COMPASS])
-    return F.element_at(names, _col(index).cast("int") + 1)
+    return pick_label(index, COMPASS)
 
 
 def rain_intensity(mm: Column | str) -> Column:
