@@ -81,21 +81,30 @@ def finish(df: DataFrame) -> DataFrame:
     return df.filter(F.col(HOME)).drop(HOME, CHUNK, HOUR)
 
 
-def previous_time(df: DataFrame, keys: Sequence[str], ts_col: str, out_col: str = "prev_time",
-                  chunk_seconds: int = DEFAULT_CHUNK_HOURS * 3600) -> DataFrame:
-    """Greatest earlier ``ts_col`` value of the same key (strictly before), or NULL.
-
-    A two-level prefix scan: within each (key, chunk) a running maximum over earlier rows, and
-    for the first rows of a chunk the latest time of any earlier chunk of the key.
+def prefix_max(df: DataFrame, keys: Sequence[str], ts_col: str, value: Column, out_col: str,
+               inclusive: bool = False, chunk_seconds: int = DEFAULT_CHUNK_HOURS * 3600) -> DataFrame:
+    """Running maximum of ``value`` (a timestamp) over rows of the same key ordered by ``ts_col``.
+
+    ``inclusive`` takes rows up to and including the row's own time, otherwise strictly earlier
+    times. A two-level prefix scan: within each (key, time chunk) a running window, and for the
+    first rows of a chunk the maximum of every earlier chunk of the key, read from a small
+    per-chunk summary.
     """
     micros = F.unix_micros(F.col(ts_col))
     chunk = F.floor(micros / F.lit(chunk_seconds * 1_000_000)).cast("long")
-    base = df.withColumn("_us", micros).withColumn("_pc", chunk)
-    summary = base.groupBy(*keys, "_pc").agg(F.max("_us").alias("_cmax"))
+    base = df.withColumn("_us", micros).withColumn("_pc", chunk).withColumn("_v", F.unix_micros(value))
+    summary = base.groupBy(*keys, "_pc").agg(F.max("_v").alias("_cmax"))
     carry_w = Window.partitionBy(*keys).orderBy("_pc").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.withColumn("_carry", F.max("_cmax").over(carry_w)).drop("_cmax")
-    inner_w = Window.partitionBy(*keys, "_pc").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
-    within = base.withColumn("_within", F.max("_us").over(inner_w))
+    upper = 0 if inclusive else -1
+    inner_w = Window.partitionBy(*keys, "_pc").orderBy("_us").rangeBetween(Window.unboundedPreceding, upper)
+    within = base.withColumn("_within", F.max("_v").over(inner_w))
     joined = within.join(carry, on=[*keys, "_pc"], how="left")
-    prev = F.coalesce(F.col("_within"), F.col("_carry"))
-    return joined.withColumn(out_col, F.timestamp_micros(prev)).drop("_us", "_pc", "_within", "_carry")
+    best = F.greatest(F.col("_within"), F.col("_carry"))
+    return joined.withColumn(out_col, F.timestamp_micros(best)).drop("_us", "_pc", "_v", "_within", "_carry")
+
+
+def previous_time(df: DataFrame, keys: Sequence[str], ts_col: str, out_col: str = "prev_time",
+                  chunk_seconds: int = DEFAULT_CHUNK_HOURS * 3600) -> DataFrame:
+    """Greatest earlier ``ts_col`` value of the same key (strictly before), or NULL."""
+    return prefix_max(df, keys, ts_col, F.col(ts_col), out_col, inclusive=False, chunk_seconds=chunk_seconds)
