@@ -40,9 +40,10 @@ def attach_actuals(rows: DataFrame, panel: DataFrame, at: str = "valid_time", ou
     """Join each row to the panel hour ``at`` of its station and add the task's value there."""
     obs = panel.select(F.col("location_id").alias("_loc"), F.col("observation_time").alias("_at"), *SOURCES)
     joined = rows.join(obs, (rows["location_id"] == obs["_loc"]) & (rows[at] == obs["_at"]), "inner")
-    raw = task_source_value(F.col("task"))
-    value = C.task_encoding(F.col("task"), raw) if encode else raw
-    return joined.withColumn(out, value).drop("_loc", "_at", *SOURCES)
+    # Pick the source column once, then encode it, so the encoding reads one column.
+    picked = joined.withColumn("_raw", task_source_value(F.col("task"))).drop("_loc", "_at", *SOURCES)
+    value = C.task_encoding(F.col("task"), F.col("_raw")) if encode else F.col("_raw")
+    return picked.withColumn(out, value).drop("_raw")
 
 
 def verify_forecasts(predictions: DataFrame, panel: DataFrame, verified: DataFrame | None = None) -> DataFrame:
