@@ -210,11 +210,12 @@ def nearest_lead_forecast(forecasts: DataFrame, provider: str = FORECAST_PROVIDE
     run = rows.join(newest, ["location_id", "issue_time"], "left_semi")
     spec = F.array(*[F.struct(F.lit(t).alias("task"), F.lit(h).cast("int").alias("horizon_hours"))
                      for t in tasks for h in TASK_BY_NAME[t].horizons])
-    value = (F.when(F.col("task") == "temperature", F.col("temperature_2m"))
-             .when(F.col("task") == "wind_speed", F.col("wind_speed_10m"))
-             .when(F.col("task") == "rain_occurrence", F.col("precipitation_probability") / 100.0)
-             .when(F.col("task") == "wind_direction", C.compass_index("wind_direction_10m").cast("double"))
-             .when(F.col("task") == "weather_condition", C.condition_index("weather_code").cast("double")))
+    value = F.when(F.col("task") == "rain_occurrence", F.col("precipitation_probability") / 100.0) \
+        .when(F.col("task") == "wind_direction", C.compass_index("wind_direction_10m").cast("double")) \
+        .when(F.col("task") == "weather_condition", C.condition_index("weather_code").cast("double"))
+    for t in TASKS:
+        if t.kind == "regression":
+            value = value.when(F.col("task") == t.name, F.col(t.source).cast("double"))
     cand = run.select("location_id", "issue_time", "lead_time_hours", F.inline(spec), value.alias("forecast_value"))
     order = F.struct(F.abs(F.col("lead_time_hours") - F.col("horizon_hours")), F.col("lead_time_hours"))
     best = cand.groupBy("location_id", "task", "horizon_hours").agg(
