@@ -2,9 +2,9 @@
 
 The registry is an append-only event log; the current stage of a version is derived by
 replaying it. Alert cooldowns depend on the last *emitted* alert, which no window function
-can express, so the fold runs in pandas per (type, scope, burst): a burst ends at a gap of at
-least one cooldown, after which the next request is always emitted, so bursts are
-independent and a busy scope is split into many small groups.
+can express, so the fold runs in pandas over sorted partitions of (type, scope, burst): a
+burst ends at a gap of at least one cooldown, after which the next request is always emitted,
+so bursts are independent and a busy scope is split across many tasks.
 """
 
 from __future__ import annotations
@@ -201,21 +201,38 @@ ALERT_SCHEMA = T.StructType([
 ])
 
 
-def cooldown_fold(frame: pd.DataFrame, cooldown: timedelta) -> pd.DataFrame:
-    """Emit requests of one key in time order unless an emitted one is under a cooldown old."""
-    frame = frame.sort_values(["requested_at", "request_id"], kind="mergesort")
-    keep = []
-    last = None
-    for t in frame["requested_at"]:
-        ok = last is None or t - last >= cooldown
-        keep.append(ok)
-        if ok:
-            last = t
-    return frame[keep]
+def _cooldown_partitions(cooldown: timedelta):
+    """Greedy cooldown over a partition sorted by (type, scope, burst, time, id).
+
+    One Python call per partition (not per group); a burst may span Arrow batches, so the
+    current key and its last emitted time carry over from batch to batch.
+    """
+    step = pd.Timedelta(cooldown)
+
+    def run(batches):
+        key, last = None, None
+        for pdf in batches:
+            keep = []
+            for k1, k2, b, t in zip(pdf["alert_type"], pdf["scope"], pdf["_burst"], pdf["requested_at"]):
+                k = (k1, k2, b)
+                if k != key:
+                    key, last = k, None
+                ok = last is None or t - last >= step
+                keep.append(ok)
+                if ok:
+                    last = t
+            yield pdf[keep][ALERT_FIELDS]
+
+    return run
 
 
 def raise_alerts(requests: DataFrame, alerts: AlertConfig = AlertConfig()) -> DataFrame:
-    """Requests that survive the cooldown, with status 'open'."""
+    """Requests that survive the cooldown, with status 'open'.
+
+    A burst of one (type, scope) ends at a gap of at least one cooldown; the next request is
+    then always emitted, so bursts are independent. Rows are hash-partitioned by burst, sorted
+    inside each partition, and folded by one pandas call per partition.
+    """
     cooldown = timedelta(minutes=alerts.cooldown_minutes)
     keys = ["alert_type", "scope"]
     rows = requests.select(*ALERT_FIELDS)
@@ -224,12 +241,9 @@ def raise_alerts(requests: DataFrame, alerts: AlertConfig = AlertConfig()) -> Da
     starts = with_prev.withColumn("_start", F.when(F.col("_prev").isNull() | (gap >= cooldown.total_seconds() * 1e6),
                                                    F.col("requested_at")))
     bursts = prefix_max(starts, keys, "requested_at", F.col("_start"), "_burst", inclusive=True)
-
-    def fold(frame: pd.DataFrame) -> pd.DataFrame:
-        return cooldown_fold(frame, cooldown)[ALERT_FIELDS]
-
-    emitted = bursts.select(*ALERT_FIELDS, "_burst").groupBy(*keys, "_burst").applyInPandas(
-        lambda pdf: fold(pdf), ALERT_SCHEMA)
+    ordered = bursts.select(*ALERT_FIELDS, "_burst").repartition(*keys, "_burst") \
+        .sortWithinPartitions(*keys, "_burst", "requested_at", "request_id")
+    emitted = ordered.mapInPandas(_cooldown_partitions(cooldown), ALERT_SCHEMA)
     return emitted.withColumn("status", F.lit("open"))
 
 

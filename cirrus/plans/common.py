@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cirrus.config import DEFAULT_PROVIDER, HOURLY_COLUMNS, MEASURES, VALID_RANGES
 from cirrus.operators.validation import clean_panel
+from cirrus.session import apply_runtime_conf
 from cirrus.sources.tables import read_table
 
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
+    apply_runtime_conf(spark)
     return read_table(spark, root, name)
 
 

@@ -15,6 +15,15 @@ SESSION_DEFAULTS: dict[str, str] = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Constraint inference over the wide feature projections costs seconds of planning per
+    # query and adds nothing the explicit filters do not already push down.
+    "spark.sql.constraintPropagation.enabled": "false",
+}
+
+# Runtime SQL settings every job applies to whatever session it is given.
+RUNTIME_SQL_CONF: dict[str, str] = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
@@ -34,6 +43,13 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
+def apply_runtime_conf(spark: SparkSession) -> None:
+    """Set the runtime SQL settings the jobs rely on (UTC time zone, lean planning)."""
+    for key, value in RUNTIME_SQL_CONF.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
