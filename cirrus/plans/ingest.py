@@ -18,6 +18,11 @@ def ingest_forecast_payloads(spark: SparkSession, root: str) -> DataFrame:
     return PL.ingest_forecast_payloads(load(spark, root, "payloads"), load(spark, root, "forecasts"))
 
 
+def payload_inserts(spark: SparkSession, root: str) -> DataFrame:
+    """Per archive payload, how many observation rows it would really add (first write wins)."""
+    return PL.inserts_per_payload(load(spark, root, "payloads"), load(spark, root, "observations"))
+
+
 def parse_daily_blocks(spark: SparkSession, root: str) -> DataFrame:
     return PL.parse_daily_blocks(load(spark, root, "payloads"))
 

@@ -45,6 +45,12 @@ def publish_silver(spark: SparkSession, root: str, out_dir: str, provider: str =
     return spark.read.parquet(panel_path)
 
 
+def validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Observation rows that validation removes, each with its reason (duplicate or out of range)."""
+    rows = V.quarantine(load(spark, root, "observations"))
+    return rows.select("location_id", "observation_time", "ingestion_time", "reason")
+
+
 def validation_report(spark: SparkSession, root: str) -> DataFrame:
     return V.validation_report(load(spark, root, "observations"))
 
