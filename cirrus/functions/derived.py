@@ -64,6 +64,21 @@ def physical_columns() -> dict[str, Column]:
     }
 
 
+def filled_measures(display: bool = False) -> dict[str, Column]:
+    """Measure fallbacks: apparent temperature falls back to temperature; with ``display`` also
+    gusts to 1.35 x wind, surface pressure to sea-level pressure and dew point to
+    ``T - (100 - RH) / 5``. The display rules are estimates for showing a value, never model input."""
+    t, rh = F.col("temperature_2m"), F.col("relative_humidity_2m")
+    out = {"apparent_temperature": F.coalesce(F.col("apparent_temperature"), t)}
+    if display:
+        out.update({
+            "wind_gusts_10m": F.coalesce(F.col("wind_gusts_10m"), F.col("wind_speed_10m") * 1.35),
+            "surface_pressure": F.coalesce(F.col("surface_pressure"), F.col("pressure_msl")),
+            "dew_point_2m": F.coalesce(F.col("dew_point_2m"), t - (F.lit(100.0) - rh) / 5.0),
+        })
+    return out
+
+
 def unit_columns() -> dict[str, Column]:
     """Imperial and SI display units of the main measures."""
     return {

@@ -28,7 +28,7 @@ PROVIDER_COLUMNS = ["provider_issue_time", "provider_valid_time", "provider_lead
 
 def asof_provider_forecast(panel: DataFrame, forecasts: DataFrame, provider: str = FORECAST_PROVIDER,
                            chunk_hours: int = DEFAULT_CHUNK_HOURS) -> DataFrame:
-    fc = forecast_hours(forecasts, None, None, provider)
+    fc = forecast_hours(forecasts, None, None, provider, columns=PROVIDER_MEASURES)
     payload = F.struct(
         F.col("valid_time").alias("v"), F.col("issue_time").alias("i"), F.col("lead_time_hours").alias("lead"),
         *[F.col(m).alias(m) for m in PROVIDER_MEASURES])

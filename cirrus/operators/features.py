@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cirrus.config import SCALED_COLUMNS
 from cirrus.functions import codes as C
-from cirrus.functions.derived import calendar_columns, physical_columns, unit_columns
+from cirrus.functions.derived import calendar_columns, filled_measures, physical_columns, unit_columns
 from cirrus.operators.targets import values_at_offsets
 from cirrus.operators.windows import chunk_window, finish, halo_chunks
 
@@ -61,6 +61,11 @@ def weather_regime(panel: DataFrame) -> DataFrame:
                                                "temperature_2m").alias("regime"))
 
 
+def fill_measures(panel: DataFrame, display: bool = False) -> DataFrame:
+    """The panel with measure fallbacks applied (see ``filled_measures``)."""
+    return panel.withColumns(filled_measures(display))
+
+
 def convert_units(panel: DataFrame) -> DataFrame:
     return panel.select(*KEY, *[c.alias(n) for n, c in unit_columns().items()])
 

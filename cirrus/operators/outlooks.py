@@ -24,34 +24,38 @@ def conform_forecasts(forecasts: DataFrame) -> DataFrame:
 
 
 def forecast_hours(forecasts: DataFrame, min_lead_exclusive: float | None = 0.0,
-                   max_lead: float | None = None, provider: str | None = None) -> DataFrame:
+                   max_lead: float | None = None, provider: str | None = None,
+                   columns=HOURLY_COLUMNS) -> DataFrame:
     """One row per (run, valid hour): repeated fetches carry equal values, so keep one.
 
-    Should copies ever disagree, the latest fetch wins. The grouping key includes the valid
-    hour, so the busy station's fetch bursts spread over many tasks; partial aggregation
-    drops the copies before the shuffle.
+    Should copies ever disagree, the latest fetch wins. Only ``columns`` are carried, so the
+    scan reads just the measures a job needs. The grouping key includes the valid hour, so the
+    busy station's fetch bursts spread over many tasks; partial aggregation drops the copies
+    before the shuffle.
     """
-    rows = conform_forecasts(forecasts)
+    keep = [*FORECAST_KEY, "fetched_at", "request_id", "lead_time_hours", *columns]
+    rows = conform_forecasts(forecasts.select(*keep))
     if provider is not None:
         rows = rows.filter(F.col("provider") == provider)
     if min_lead_exclusive is not None:
         rows = rows.filter(F.col("lead_time_hours") > min_lead_exclusive)
     if max_lead is not None:
         rows = rows.filter(F.col("lead_time_hours") <= max_lead)
-    payload = ["fetched_at", "request_id", "lead_time_hours", *HOURLY_COLUMNS]
+    payload = ["fetched_at", "request_id", "lead_time_hours", *columns]
     picked = rows.groupBy(*FORECAST_KEY).agg(F.max(F.struct(*[F.col(c) for c in payload])).alias("_r"))
     return picked.select(*FORECAST_KEY, *[F.col(f"_r.{c}").alias(c) for c in payload])
 
 
-def first_forecast_hours(forecasts: DataFrame, hours: int = 24) -> DataFrame:
+def first_forecast_hours(forecasts: DataFrame, hours: int = 24, columns=HOURLY_COLUMNS) -> DataFrame:
     """The first ``hours`` distinct valid times with a positive lead of every run."""
-    rows = forecast_hours(forecasts)
+    rows = forecast_hours(forecasts, columns=columns)
     w = Window.partitionBy(*RUN).orderBy("valid_time")
     return rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= hours).drop("_rank")
 
 
 def hourly_outlook(forecasts: DataFrame, hours: int = 24) -> DataFrame:
-    rows = forecast_hours(forecasts, 0.0, float(hours))
+    rows = forecast_hours(forecasts, 0.0, float(hours), columns=(
+        "temperature_2m", "precipitation_probability", "wind_speed_10m", "precipitation", "wind_gusts_10m"))
     return rows.groupBy(*RUN).agg(
         F.count(F.lit(1)).cast("int").alias("n_hours"),
         F.avg("temperature_2m").alias("mean_temp"),
@@ -69,7 +73,7 @@ def _earliest_max(value: str, at: str) -> Column:
 
 
 def rain_outlook(forecasts: DataFrame, hours: int = 24) -> DataFrame:
-    rows = first_forecast_hours(forecasts, hours)
+    rows = first_forecast_hours(forecasts, hours, columns=("precipitation_probability", "precipitation"))
     return rows.groupBy(*RUN).agg(
         (F.max("precipitation_probability") / 100.0).alias("max_prob"),
         F.coalesce(F.sum("precipitation"), F.lit(0.0)).alias("total_mm"),
@@ -80,7 +84,7 @@ def rain_outlook(forecasts: DataFrame, hours: int = 24) -> DataFrame:
 
 
 def wind_outlook(forecasts: DataFrame, hours: int = 24) -> DataFrame:
-    rows = first_forecast_hours(forecasts, hours)
+    rows = first_forecast_hours(forecasts, hours, columns=("wind_speed_10m", "wind_gusts_10m", "wind_direction_10m"))
     speeds = rows.groupBy(*RUN).agg(
         F.avg("wind_speed_10m").alias("mean_speed"),
         F.max("wind_speed_10m").alias("max_speed"),
@@ -96,7 +100,8 @@ def wind_outlook(forecasts: DataFrame, hours: int = 24) -> DataFrame:
 
 
 def risk_signals(forecasts: DataFrame, hours: int = 24) -> DataFrame:
-    rows = forecast_hours(forecasts, 0.0, float(hours))
+    rows = forecast_hours(forecasts, 0.0, float(hours),
+                          columns=("apparent_temperature", "precipitation", "wind_gusts_10m"))
     agg = rows.groupBy(*RUN).agg(
         F.max("apparent_temperature").alias("feels_like"),
         F.sum("precipitation").alias("rain_24h"),
@@ -186,7 +191,7 @@ def error_stats(err: Column) -> list[Column]:
 def provider_lead_errors(forecasts: DataFrame, panel: DataFrame, buckets) -> DataFrame:
     """Provider forecast errors against the clean panel by provider, lead bucket and variable."""
     variables = ("temperature_2m", "wind_speed_10m", "pressure_msl")
-    fc = forecast_hours(forecasts).select(
+    fc = forecast_hours(forecasts, columns=variables).select(
         "location_id", "provider", F.col("valid_time").alias("observation_time"), "lead_time_hours",
         *[F.col(v).alias(f"f_{v}") for v in variables])
     obs = panel.select("location_id", "observation_time", *[F.col(v).alias(f"a_{v}") for v in variables])
@@ -205,7 +210,8 @@ NEAREST_LEAD_TASKS = ("temperature", "wind_speed", "rain_occurrence", "wind_dire
 def nearest_lead_forecast(forecasts: DataFrame, provider: str = FORECAST_PROVIDER,
                           tasks=NEAREST_LEAD_TASKS) -> DataFrame:
     """Fallback forecast per station, task and horizon from the newest run at the closest lead."""
-    rows = forecast_hours(forecasts, None, None, provider)
+    needed = sorted({TASK_BY_NAME[t].source for t in tasks} | {"precipitation_probability"})
+    rows = forecast_hours(forecasts, None, None, provider, columns=needed)
     newest = rows.groupBy("location_id").agg(F.max("issue_time").alias("issue_time"))
     run = rows.join(newest, ["location_id", "issue_time"], "left_semi")
     spec = F.array(*[F.struct(F.lit(t).alias("task"), F.lit(h).cast("int").alias("horizon_hours"))
@@ -214,7 +220,7 @@ def nearest_lead_forecast(forecasts: DataFrame, provider: str = FORECAST_PROVIDE
         .when(F.col("task") == "wind_direction", C.compass_index("wind_direction_10m").cast("double")) \
         .when(F.col("task") == "weather_condition", C.condition_index("weather_code").cast("double"))
     for t in TASKS:
-        if t.kind == "regression":
+        if t.kind == "regression" and t.source in needed:
             value = value.when(F.col("task") == t.name, F.col(t.source).cast("double"))
     cand = run.select("location_id", "issue_time", "lead_time_hours", F.inline(spec), value.alias("forecast_value"))
     order = F.struct(F.abs(F.col("lead_time_hours") - F.col("horizon_hours")), F.col("lead_time_hours"))

@@ -134,7 +134,7 @@ def compare_forecasters(verified: DataFrame, forecasts: DataFrame, panel: DataFr
     rows = verified.filter(F.col("task") == "temperature").select(
         "model_version_id", "horizon_hours", "location_id", "valid_time", "issue_time", "forecast_value",
         "actual_value")
-    runs = forecast_hours(forecasts, None, None, provider).select(
+    runs = forecast_hours(forecasts, None, None, provider, columns=("temperature_2m",)).select(
         "location_id", "valid_time", F.col("issue_time").alias("_run_issue"), F.col("temperature_2m").alias("_pt"))
     cand = rows.join(runs, ["location_id", "valid_time"]).filter(F.col("_run_issue") <= F.col("issue_time"))
     key = ["model_version_id", "location_id", "valid_time"]

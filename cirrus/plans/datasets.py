@@ -53,7 +53,8 @@ def publish_training_set(spark: SparkSession, root: str, out_dir: str) -> DataFr
     p = panel(spark, root)
     training = DS.training_set(p, DS.chronological_split(p))
     path = os.path.join(out_dir, "training_set")
-    training.repartition("split", "task").write.mode("overwrite").partitionBy("split").parquet(path)
+    training.repartition("split", "task", "location_id").sortWithinPartitions("split", "task", "horizon_hours") \
+        .write.mode("overwrite").option("maxRecordsPerFile", 5_000_000).partitionBy("split").parquet(path)
     stored = spark.read.parquet(path)
     manifest = DS.dataset_manifest(stored)
     rows = [r.asDict() for r in manifest.collect()]

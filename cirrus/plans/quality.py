@@ -40,8 +40,10 @@ def publish_silver(spark: SparkSession, root: str, out_dir: str, provider: str =
     V.quarantine(observations, provider).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     silver = V.clean_panel(observations, provider).withColumn("day", F.to_date("observation_time"))
     panel_path = os.path.join(out_dir, "panel")
-    (silver.repartition("day").sortWithinPartitions("location_id", "observation_time")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(panel_path))
+    # Spread each day over many writers (by station), sorted so files prune well by station and time.
+    (silver.repartition("day", "location_id").sortWithinPartitions("day", "location_id", "observation_time")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", 5_000_000)
+     .partitionBy("day").parquet(panel_path))
     return spark.read.parquet(panel_path)
 
 

@@ -167,3 +167,25 @@ def test_registry_replay_promote_retire_and_rollback(spark):
         "deployment_id long, model_version_id string, task string, horizon_hours int, action string")
     state = {r["version_id"]: (r["stage"], r["last_event_id"]) for r in L.registry_state(versions, events).collect()}
     assert state == {"a": ("Champion", 3), "b": ("Retired", 3), "c": ("Candidate", 5)}
+
+
+def test_measure_fallbacks(spark):
+    from cirrus.operators import features as FE
+
+    df = spark.createDataFrame([(20.0, None, 60.0, None, 10.0, None, 1013.0, None)],
+                               "temperature_2m double, apparent_temperature double, relative_humidity_2m double, "
+                               "dew_point_2m double, wind_speed_10m double, wind_gusts_10m double, "
+                               "pressure_msl double, surface_pressure double")
+    plain = FE.fill_measures(df).collect()[0]
+    assert plain["apparent_temperature"] == 20.0 and plain["wind_gusts_10m"] is None
+    shown = FE.fill_measures(df, display=True).collect()[0]
+    assert abs(shown["wind_gusts_10m"] - 13.5) < 1e-9 and shown["surface_pressure"] == 1013.0
+    assert abs(shown["dew_point_2m"] - 12.0) < 1e-9
+
+
+def test_quarantine_holds_every_rejected_row(spark, root_medium):
+    from cirrus.sources.tables import read_table
+
+    obs = read_table(spark, root_medium, "observations")
+    rejected = V.validation_report(obs).agg(F.sum("rejected_rows")).first()[0]
+    assert V.quarantine(obs).count() == rejected
