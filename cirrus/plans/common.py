@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cirrus.config import DEFAULT_PROVIDER, HOURLY_COLUMNS, MEASURES, VALID_RANGES
 from cirrus.operators.validation import clean_panel
-from cirrus.session import apply_runtime_conf
+from cirrus.session import apply_runtime_conf, checkpoint_dir
 from cirrus.sources.tables import read_table
 
 
@@ -25,6 +25,17 @@ def panel(spark: SparkSession, root: str, provider: str = DEFAULT_PROVIDER) -> D
     return clean_panel(load(spark, root, "observations"), provider)
 
 
+def shared_panel(spark: SparkSession, root: str, provider: str = DEFAULT_PROVIDER) -> DataFrame:
+    """The clean panel computed once and written to the shared checkpoint folder.
+
+    For jobs that read the panel several times (splits, scaling, features, drift sides): the
+    dedupe and range check run once, and every later reference reads the written rows instead
+    of recomputing them, which also cuts the lineage a lost executor would replay.
+    """
+    checkpoint_dir(spark)
+    return panel(spark, root, provider).checkpoint()
+
+
 def _nan_null(c: str) -> str:
     return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
 

@@ -74,7 +74,8 @@ def monitoring_cycle(spark: SparkSession, root: str, as_of: datetime = DEFAULT_A
     """
     out = out_dir or _out_dir(spark, "monitoring")
     observations = load(spark, root, "observations")
-    panel = V.clean_panel(observations)
+    checkpoint_dir(spark)
+    panel = V.clean_panel(observations).checkpoint()
     versions = load(spark, root, "model_versions")
     verified = VF.verify_forecasts(load(spark, root, "predictions"), panel)
     append_absent(spark, verified, f"{out}/verifications", VF.VERIFY_KEY)
@@ -160,7 +161,7 @@ def train_and_register(spark: SparkSession, root: str, out_dir: str, tasks: list
     observations = load(spark, root, "observations")
     if extra_observations is not None:
         observations = observations.unionByName(extra_observations, allowMissingColumns=True)
-    panel = V.clean_panel(observations)
+    panel = V.clean_panel(observations).checkpoint()
     split = DS.chronological_split(panel)
     stats = FE.standardize_stats(panel, split)
     stats_rows = [r.asDict() for r in stats.collect()]
@@ -245,7 +246,8 @@ def full_training(spark: SparkSession, root: str, out_dir: str | None = None) ->
 def retrain(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Retrain only the tasks that the retraining decision flags, and report why."""
     out = out_dir or _out_dir(spark, "retraining")
-    panel = V.clean_panel(load(spark, root, "observations"))
+    checkpoint_dir(spark)
+    panel = V.clean_panel(load(spark, root, "observations")).checkpoint()
     versions = load(spark, root, "model_versions")
     health = L.model_health(VF.trailing_performance(VF.verify_forecasts(load(spark, root, "predictions"), panel)),
                             versions)

@@ -14,7 +14,7 @@ from cirrus.operators import asof as AS
 from cirrus.operators import datasets as DS
 from cirrus.operators import features as FE
 from cirrus.operators import targets as TG
-from cirrus.plans.common import PANEL_CTES_SQL, load, panel
+from cirrus.plans.common import PANEL_CTES_SQL, load, panel, shared_panel
 from cirrus.plans.features import BUILD_TARGETS_SQL
 
 
@@ -31,17 +31,17 @@ def chronological_split_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def expanding_folds(spark: SparkSession, root: str) -> DataFrame:
-    p = panel(spark, root)
+    p = shared_panel(spark, root)
     return DS.expanding_folds(p, DS.chronological_split(p))
 
 
 def build_training_set(spark: SparkSession, root: str) -> DataFrame:
-    p = panel(spark, root)
+    p = shared_panel(spark, root)
     return DS.training_set(p, DS.chronological_split(p))
 
 
 def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
-    p = panel(spark, root)
+    p = shared_panel(spark, root)
     return DS.dataset_manifest(DS.training_set(p, DS.chronological_split(p)))
 
 
@@ -50,7 +50,7 @@ def publish_training_set(spark: SparkSession, root: str, out_dir: str) -> DataFr
 
     Returns the manifest rows.
     """
-    p = panel(spark, root)
+    p = shared_panel(spark, root)
     training = DS.training_set(p, DS.chronological_split(p))
     path = os.path.join(out_dir, "training_set")
     training.repartition("split", "task", "location_id").sortWithinPartitions("split", "task", "horizon_hours") \
@@ -73,12 +73,12 @@ def publish_training_set(spark: SparkSession, root: str, out_dir: str) -> DataFr
 
 
 def standardize(spark: SparkSession, root: str) -> DataFrame:
-    p = panel(spark, root)
+    p = shared_panel(spark, root)
     return FE.standardize_stats(p, DS.chronological_split(p))
 
 
 def sequence_windows(spark: SparkSession, root: str) -> DataFrame:
-    p = panel(spark, root)
+    p = shared_panel(spark, root)
     return DS.sequence_windows(p, FE.standardize_stats(p, DS.chronological_split(p)))
 
 
@@ -87,12 +87,12 @@ def asof_provider_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def provider_error_features(spark: SparkSession, root: str) -> DataFrame:
-    p = panel(spark, root)
+    p = shared_panel(spark, root)
     return DS.provider_error_features(AS.asof_provider_forecast(p, load(spark, root, "forecasts")), p)
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
-    p = panel(spark, root)
+    p = shared_panel(spark, root)
     stats = FE.standardize_stats(p, DS.chronological_split(p))
     return DS.feature_table(p, load(spark, root, "forecasts"), load(spark, root, "stations"), stats)
 
@@ -106,18 +106,18 @@ def feature_leakage_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def label_leakage_audit(spark: SparkSession, root: str) -> DataFrame:
-    p = panel(spark, root)
+    p = shared_panel(spark, root)
     return DS.label_leakage_audit(p, DS.chronological_split(p))
 
 
 def climatology_forecast(spark: SparkSession, root: str) -> DataFrame:
-    p = panel(spark, root)
+    p = shared_panel(spark, root)
     return DS.climatology_forecast(p, DS.chronological_split(p))
 
 
 def baseline_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Validation rows of the four temperature baselines in long form (baseline, horizon, label, forecast)."""
-    p = panel(spark, root)
+    p = shared_panel(spark, root)
     split = DS.chronological_split(p)
     key = ["location_id", "observation_time", "horizon_hours"]
     wide, names = TG.values_at_offsets(p.select("location_id", "observation_time", "temperature_2m"),

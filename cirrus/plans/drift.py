@@ -6,24 +6,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cirrus.config import DRIFT_FEATURES
 from cirrus.operators import drift as D
-from cirrus.plans.common import PANEL_CTES_SQL, panel
+from cirrus.plans.common import PANEL_CTES_SQL, shared_panel
 
 
 def psi(spark: SparkSession, root: str) -> DataFrame:
-    return D.psi(panel(spark, root)).drop("edges")
+    return D.psi(shared_panel(spark, root)).drop("edges")
 
 
 def psi_approx(spark: SparkSession, root: str) -> DataFrame:
-    out = D.psi(panel(spark, root), approximate=True)
+    out = D.psi(shared_panel(spark, root), approximate=True)
     return out.select("location_id", "feature", "reference_n", "current_n", "edges", "out_of_range", "psi")
 
 
 def ks_test(spark: SparkSession, root: str) -> DataFrame:
-    return D.ks_test(panel(spark, root))
+    return D.ks_test(shared_panel(spark, root))
 
 
 def drift_report(spark: SparkSession, root: str) -> DataFrame:
-    return D.drift_report(panel(spark, root))
+    return D.drift_report(shared_panel(spark, root))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cirrus.operators import drift as D
 from cirrus.operators import lifecycle as L
 from cirrus.operators import verification as VF
-from cirrus.plans.common import load, panel
+from cirrus.plans.common import load, shared_panel
 from cirrus.plans.verification import verified
 
 
@@ -33,8 +33,10 @@ def model_health(spark: SparkSession, root: str) -> DataFrame:
 
 
 def retrain_decisions(spark: SparkSession, root: str) -> DataFrame:
-    health = L.model_health(VF.trailing_performance(verified(spark, root)), load(spark, root, "model_versions"))
-    return L.retrain_decisions(D.drift_report(panel(spark, root)), health, load(spark, root, "training_runs"))
+    p = shared_panel(spark, root)
+    health = L.model_health(VF.trailing_performance(VF.verify_forecasts(load(spark, root, "predictions"), p)),
+                            load(spark, root, "model_versions"))
+    return L.retrain_decisions(D.drift_report(p), health, load(spark, root, "training_runs"))
 
 
 def stale_stations(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cirrus.config import CLASS_TASKS, REGRESSION_TASKS, TASK_NAMES, TASKS, VERIFICATION_BUCKETS
 from cirrus.operators import metrics as M
 from cirrus.operators import verification as VF
-from cirrus.plans.common import PANEL_CTES_SQL, load, panel
+from cirrus.plans.common import PANEL_CTES_SQL, load, panel, shared_panel
 from cirrus.plans.features import encode_sql
 
 
@@ -33,11 +33,14 @@ def trailing_performance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def error_analysis(spark: SparkSession, root: str) -> DataFrame:
-    return VF.error_analysis(verified(spark, root), panel(spark, root))
+    p = shared_panel(spark, root)
+    return VF.error_analysis(VF.verify_forecasts(load(spark, root, "predictions"), p), p)
 
 
 def compare_forecasters(spark: SparkSession, root: str) -> DataFrame:
-    return VF.compare_forecasters(verified(spark, root), load(spark, root, "forecasts"), panel(spark, root))
+    p = shared_panel(spark, root)
+    return VF.compare_forecasters(VF.verify_forecasts(load(spark, root, "predictions"), p),
+                                  load(spark, root, "forecasts"), p)
 
 
 def hurdle_rainfall(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +56,8 @@ def mase(spark: SparkSession, root: str) -> DataFrame:
 
 
 def skill_score(spark: SparkSession, root: str) -> DataFrame:
-    return M.skill_score(verified(spark, root), panel(spark, root))
+    p = shared_panel(spark, root)
+    return M.skill_score(VF.verify_forecasts(load(spark, root, "predictions"), p), p)
 
 
 def binary_metrics(spark: SparkSession, root: str) -> DataFrame:
