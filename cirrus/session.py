@@ -56,8 +56,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Jobs that cut lineage or keep streaming state write below it. A session without the
     setting (a laptop or a test) gets a fresh folder under the system temp directory.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
     import tempfile
 
