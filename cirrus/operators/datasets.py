@@ -15,10 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cirrus.config import SCALED_COLUMNS, TEMPERATURE_HORIZONS, SplitConfig
-from cirrus.functions import codes as C
 from cirrus.functions.derived import calendar_columns, physical_columns
 from cirrus.operators import features as FE
-from cirrus.operators.asof import PROVIDER_COLUMNS, asof_provider_forecast
+from cirrus.operators.asof import asof_provider_forecast
 from cirrus.operators.targets import build_targets, values_at_offsets
 from cirrus.operators.windows import at_offset, chunk_window, finish, halo_chunks
 
@@ -224,9 +223,6 @@ def assert_causal(features: DataFrame, issued_at: datetime = DEFAULT_ISSUED_AT)
         raise ValueError("feature table leaks information from after its issue time")
 
 
-def condition_and_sector_names(task: Column, index: Column) -> Column:
-    return F.when(task == "weather_condition", C.condition_name(index)).otherwise(C.compass_label(index))
-
 
 def dataset_manifest(training: DataFrame, feature_names: Sequence[str] = FEATURE_NAMES) -> DataFrame:
     """Per split its rows, station hours and time bounds, with a content-derived dataset id.
