@@ -35,13 +35,20 @@ def values_at_offsets(panel: DataFrame, lookups: Iterable[tuple[str, int]], time
     ahead = max([o for _, o in lookups if o > 0], default=0)
     chunked = halo_chunks(panel, time_col, lookback=back, lookahead=ahead)
     w = chunk_window(keys)
+    by_offset: dict[int, list[str]] = {}
+    for src, off in lookups:
+        by_offset.setdefault(off, []).append(src)
+    # One frame per distinct offset, carrying every column needed at that offset as a struct.
+    frames = [at_offset(F.struct(*[F.col(c) for c in srcs]), w, off).alias(f"_row_{off}")
+              for off, srcs in by_offset.items() if off != 0]
+    wide = chunked.select("*", *frames)
     names = {}
     cols = []
     for src, off in lookups:
         name = _col_name(src, off)
         names[(src, off)] = name
-        cols.append((at_offset(src, w, off) if off != 0 else F.col(src)).alias(name))
-    out = chunked.select("*", *cols)
+        cols.append((F.col(f"_row_{off}")[src] if off != 0 else F.col(src)).alias(name))
+    out = wide.select(*chunked.columns, *cols)
     return finish(out), names
 
 
