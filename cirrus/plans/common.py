@@ -16,6 +16,7 @@ from cirrus.sources.tables import read_table
 
 
 def load(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one stored table below ``root`` with the library's session settings applied."""
     apply_runtime_conf(spark)
     return read_table(spark, root, name)
 

@@ -19,28 +19,34 @@ from cirrus.plans.features import BUILD_TARGETS_SQL
 
 
 def split_of(spark: SparkSession, root: str) -> DataFrame:
+    """Train, validation or test for every clean panel hour (shared by the dataset jobs)."""
     return DS.chronological_split(panel(spark, root))
 
 
 def chronological_split(spark: SparkSession, root: str) -> DataFrame:
+    """Train, validation or test for every clean panel hour from the 0.70 and 0.85 time quantiles."""
     return split_of(spark, root)
 
 
 def chronological_split_approx(spark: SparkSession, root: str) -> DataFrame:
+    """The chronological split from sketched time quantiles, reporting the bounds used."""
     return DS.chronological_split(panel(spark, root), approximate=True)
 
 
 def expanding_folds(spark: SparkSession, root: str) -> DataFrame:
+    """Two expanding folds over the training hours, each tested on a later block of hours."""
     p = shared_panel(spark, root)
     return DS.expanding_folds(p, DS.chronological_split(p))
 
 
 def build_training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Every labelled station hour, task and horizon with its split: the one dataset all fits read."""
     p = shared_panel(spark, root)
     return DS.training_set(p, DS.chronological_split(p))
 
 
 def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, station hours and time bounds per split with a content-derived dataset id."""
     p = shared_panel(spark, root)
     return DS.dataset_manifest(DS.training_set(p, DS.chronological_split(p)))
 
@@ -73,44 +79,53 @@ def publish_training_set(spark: SparkSession, root: str, out_dir: str) -> DataFr
 
 
 def standardize(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and population deviation of the nine scaled measures over training rows."""
     p = shared_panel(spark, root)
     return FE.standardize_stats(p, DS.chronological_split(p))
 
 
 def sequence_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Complete 24-hour windows of scaled feature rows per station, labelled 24 hours ahead."""
     p = shared_panel(spark, root)
     return DS.sequence_windows(p, FE.standardize_stats(p, DS.chronological_split(p)))
 
 
 def asof_provider_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """For each clean hour the latest provider forecast already issued and valid by then."""
     return AS.asof_provider_forecast(panel(spark, root), load(spark, root, "forecasts"))
 
 
 def provider_error_features(spark: SparkSession, root: str) -> DataFrame:
+    """Previous-hour provider error and its bias and MAE over the previous 24 full hours."""
     p = shared_panel(spark, root)
     return DS.provider_error_features(AS.asof_provider_forecast(p, load(spark, root, "forecasts")), p)
 
 
 def feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """The full model-input table per clean panel hour."""
     p = shared_panel(spark, root)
     stats = FE.standardize_stats(p, DS.chronological_split(p))
     return DS.feature_table(p, load(spark, root, "forecasts"), load(spark, root, "stations"), stats)
 
 
 def build_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """The full model-input table per clean panel hour."""
     return feature_table(spark, root)
 
 
 def feature_leakage_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Leakage counts per station in the as-of feature table."""
     return DS.feature_leakage_audit(asof_provider_forecast(spark, root))
 
 
 def label_leakage_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and horizon whether labels or the scaler look past their limits."""
     p = shared_panel(spark, root)
     return DS.label_leakage_audit(p, DS.chronological_split(p))
 
 
 def climatology_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Mean training label by hour and month, else the overall mean, for every hour and horizon."""
     p = shared_panel(spark, root)
     return DS.climatology_forecast(p, DS.chronological_split(p))
 
@@ -137,6 +152,7 @@ def baseline_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def baseline_scoreboard(spark: SparkSession, root: str) -> DataFrame:
+    """Validation MAE and RMSE of the four temperature baselines per horizon."""
     rows = baseline_predictions(spark, root).filter(F.col("label").isNotNull() & F.col("forecast").isNotNull())
     err = F.col("forecast") - F.col("label")
     return rows.groupBy("baseline", "horizon_hours").agg(

@@ -10,19 +10,23 @@ from cirrus.plans.common import PANEL_CTES_SQL, shared_panel
 
 
 def psi(spark: SparkSession, root: str) -> DataFrame:
+    """Population stability index per station and feature, latest week against earlier history."""
     return D.psi(shared_panel(spark, root)).drop("edges")
 
 
 def psi_approx(spark: SparkSession, root: str) -> DataFrame:
+    """The same index with sketched reference deciles, reporting the edges used."""
     out = D.psi(shared_panel(spark, root), approximate=True)
     return out.select("location_id", "feature", "reference_n", "current_n", "edges", "out_of_range", "psi")
 
 
 def ks_test(spark: SparkSession, root: str) -> DataFrame:
+    """Two-sample Kolmogorov-Smirnov statistic and p-value per station and feature."""
     return D.ks_test(shared_panel(spark, root))
 
 
 def drift_report(spark: SparkSession, root: str) -> DataFrame:
+    """PSI, KS and a drift flag per station and feature, with the periods compared."""
     return D.drift_report(shared_panel(spark, root))
 
 

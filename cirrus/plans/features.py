@@ -12,50 +12,62 @@ from cirrus.plans.common import PANEL_CTES_SQL, load, panel
 
 
 def calendar_features(spark: SparkSession, root: str) -> DataFrame:
+    """UTC calendar parts and cyclic encodings for every clean panel hour."""
     return FE.calendar_features(panel(spark, root))
 
 
 def physical_features(spark: SparkSession, root: str) -> DataFrame:
+    """Dew-point depression, feels-like delta, wind-direction components and apparent fallback."""
     return FE.physical_features(panel(spark, root))
 
 
 def weather_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Condition, compass sector and rain intensity of every clean panel hour."""
     return FE.weather_labels(panel(spark, root))
 
 
 def weather_regime(spark: SparkSession, root: str) -> DataFrame:
+    """One weather regime per clean panel hour by the ordered rule list."""
     return FE.weather_regime(panel(spark, root))
 
 
 def convert_units(spark: SparkSession, root: str) -> DataFrame:
+    """The clean panel in imperial and SI display units."""
     return FE.convert_units(panel(spark, root))
 
 
 def enrich_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Station coordinates and elevation for every clean panel hour, 0.0 when unknown."""
     return FE.enrich_stations(panel(spark, root), load(spark, root, "stations"))
 
 
 def lag_features(spark: SparkSession, root: str) -> DataFrame:
+    """Values exactly 1 to 48 hours earlier of the same station."""
     return FE.lag_features(panel(spark, root))
 
 
 def rolling_features(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing means and deviations over full windows, excluding the current hour."""
     return FE.rolling_features(panel(spark, root))
 
 
 def pressure_tendency(spark: SparkSession, root: str) -> DataFrame:
+    """Sea-level pressure change over 1, 3 and 6 hours."""
     return FE.pressure_tendency(panel(spark, root))
 
 
 def build_targets(spark: SparkSession, root: str) -> DataFrame:
+    """Labels for all 46 task-horizon pairs of every clean panel hour, in long form."""
     return TG.build_targets(panel(spark, root))
 
 
 def persistence_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """The current value as the forecast for every task and horizon."""
     return TG.persistence_forecast(panel(spark, root))
 
 
 def seasonal_naive_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Temperature one day or one week before the valid time."""
     return TG.seasonal_naive_forecast(panel(spark, root))
 
 

@@ -11,10 +11,12 @@ from cirrus.sources import payloads as PL
 
 
 def ingest_archive_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Observation rows from landed archive payloads whose key is not stored yet."""
     return PL.ingest_archive_payloads(load(spark, root, "payloads"), load(spark, root, "observations"))
 
 
 def ingest_forecast_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast rows of runs from landed payloads that are not stored yet."""
     return PL.ingest_forecast_payloads(load(spark, root, "payloads"), load(spark, root, "forecasts"))
 
 
@@ -24,19 +26,23 @@ def payload_inserts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def parse_daily_blocks(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rows of every landed payload with canonical names, latest fetch winning."""
     return PL.parse_daily_blocks(load(spark, root, "payloads"))
 
 
 def ingestion_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing day the payloads, stations, rejects and parsed rows."""
     return PL.ingestion_audit(load(spark, root, "payloads"))
 
 
 def station_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every station id found in any stored table, with its derived id."""
     return CT.station_catalog(load(spark, root, "stations"), load(spark, root, "observations"),
                               load(spark, root, "forecasts"), load(spark, root, "payloads"))
 
 
 def backfill_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Stations with too little stored history and the dates to request."""
     return CT.backfill_plan(load(spark, root, "stations"), load(spark, root, "observations"))
 
 

@@ -12,27 +12,33 @@ from cirrus.plans.verification import verified
 
 
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Gate verdict for every registered version and for the run."""
     return L.quality_gate(load(spark, root, "model_versions"))
 
 
 def leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Rank of every registered version within its task and horizon."""
     return L.leaderboard(load(spark, root, "model_versions"))
 
 
 def registry_state(spark: SparkSession, root: str) -> DataFrame:
+    """Current stage of every model version from the stage-event log."""
     return L.registry_state(load(spark, root, "model_versions"), load(spark, root, "deployments"))
 
 
 def select_champions(spark: SparkSession, root: str) -> DataFrame:
+    """Promote and retire events that make the best passing new version champion."""
     return L.select_champions(load(spark, root, "model_versions"), load(spark, root, "training_runs"),
                               load(spark, root, "deployments"))
 
 
 def model_health(spark: SparkSession, root: str) -> DataFrame:
+    """Trailing MAE of each model against its registered baseline MAE."""
     return L.model_health(VF.trailing_performance(verified(spark, root)), load(spark, root, "model_versions"))
 
 
 def retrain_decisions(spark: SparkSession, root: str) -> DataFrame:
+    """Whether and why each task should be retrained."""
     p = shared_panel(spark, root)
     health = L.model_health(VF.trailing_performance(VF.verify_forecasts(load(spark, root, "predictions"), p)),
                             load(spark, root, "model_versions"))
@@ -40,26 +46,32 @@ def retrain_decisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stale_stations(spark: SparkSession, root: str) -> DataFrame:
+    """Stations whose newest observation is over a day old."""
     return L.stale_stations(load(spark, root, "observations"))
 
 
 def raise_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alert requests that pass the 30-minute cooldown."""
     return L.raise_alerts(load(spark, root, "alert_requests"))
 
 
 def alert_status(spark: SparkSession, root: str) -> DataFrame:
+    """Current status of every emitted alert from operator actions."""
     return L.alert_status(L.raise_alerts(load(spark, root, "alert_requests")), load(spark, root, "alert_actions"))
 
 
 def training_run_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and mean duration over the training run log."""
     return L.training_run_stats(load(spark, root, "training_runs"))
 
 
 def history_page(spark: SparkSession, root: str) -> DataFrame:
+    """The newest page of stored predictions with positions and the match count."""
     return L.history_page(load(spark, root, "predictions"))
 
 
 def operations_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One-row operations summary at a given time."""
     return L.operations_summary(
         load(spark, root, "alert_requests"), load(spark, root, "alert_actions"), load(spark, root, "model_versions"),
         load(spark, root, "deployments"), load(spark, root, "predictions"), load(spark, root, "observations"),

@@ -54,26 +54,32 @@ def validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validation_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per station rows in and out, duplicates, rejects, gaps, missingness and verdict."""
     return V.validation_report(load(spark, root, "observations"))
 
 
 def missingness(spark: SparkSession, root: str) -> DataFrame:
+    """Per station and measure the NULL share, and the station's mean share."""
     return V.missingness(load(spark, root, "observations"))
 
 
 def quality_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per station completeness, validity and timeliness of the feed."""
     return V.quality_scorecard(load(spark, root, "observations"))
 
 
 def detect_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps longer than a day between consecutive observation hours."""
     return V.detect_gaps(load(spark, root, "observations"))
 
 
 def range_filter(spark: SparkSession, root: str) -> DataFrame:
+    """Every observation row with its out-of-range measures."""
     return V.range_filter(load(spark, root, "observations"))
 
 
 def dedupe_observations(spark: SparkSession, root: str) -> DataFrame:
+    """One observation per station, provider and hour: the first write."""
     return V.dedupe_observations(load(spark, root, "observations"))
 
 

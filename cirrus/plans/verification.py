@@ -17,78 +17,96 @@ def verified(spark: SparkSession, root: str) -> DataFrame:
 
 
 def verify_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Verification rows of every stored prediction against later observations."""
     return verified(spark, root)
 
 
 def verification_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Verification errors by task and lead, by task and overall."""
     return VF.verification_summary(verified(spark, root))
 
 
 def lead_bucket_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Verification errors per task in lead-time buckets."""
     return VF.lead_bucket_errors(verified(spark, root))
 
 
 def trailing_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Errors per model and task over the last week of verified hours."""
     return VF.trailing_performance(verified(spark, root))
 
 
 def error_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """Temperature errors by regime, hour, month, weekday and 4-hour block."""
     p = shared_panel(spark, root)
     return VF.error_analysis(VF.verify_forecasts(load(spark, root, "predictions"), p), p)
 
 
 def compare_forecasters(spark: SparkSession, root: str) -> DataFrame:
+    """Temperature models against the provider and persistence on shared hours."""
     p = shared_panel(spark, root)
     return VF.compare_forecasters(VF.verify_forecasts(load(spark, root, "predictions"), p),
                                   load(spark, root, "forecasts"), p)
 
 
 def hurdle_rainfall(spark: SparkSession, root: str) -> DataFrame:
+    """Hurdle rainfall forecast with bounds from occurrence and amount predictions."""
     return VF.hurdle_rainfall(load(spark, root, "predictions"))
 
 
 def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """MAE, RMSE and R2 per model, task and horizon."""
     return M.regression_metrics(verified(spark, root))
 
 
 def mase(spark: SparkSession, root: str) -> DataFrame:
+    """Mean absolute scaled error per model, task and horizon."""
     return M.mase(verified(spark, root))
 
 
 def skill_score(spark: SparkSession, root: str) -> DataFrame:
+    """Skill against persistence per model, task and horizon."""
     p = shared_panel(spark, root)
     return M.skill_score(VF.verify_forecasts(load(spark, root, "predictions"), p), p)
 
 
 def binary_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion counts and rates of rain-occurrence models."""
     return M.binary_metrics(verified(spark, root))
 
 
 def macro_f1(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy and macro F1 of the class models."""
     return M.macro_f1(verified(spark, root))
 
 
 def roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    """ROC area of rain-occurrence probabilities."""
     return M.roc_auc(verified(spark, root))
 
 
 def pr_auc(spark: SparkSession, root: str) -> DataFrame:
+    """Trapezoid precision-recall area of rain-occurrence probabilities."""
     return M.pr_auc(verified(spark, root))
 
 
 def probability_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Brier score and log loss of rain-occurrence probabilities."""
     return M.probability_scores(verified(spark, root))
 
 
 def calibration_error(spark: SparkSession, root: str) -> DataFrame:
+    """Expected calibration error over ten equal-width bins."""
     return M.calibration_error(verified(spark, root))
 
 
 def tune_threshold(spark: SparkSession, root: str) -> DataFrame:
+    """The F1-best decision threshold per rain model and horizon."""
     return M.tune_threshold(verified(spark, root))
 
 
 def interval_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Pinball losses, coverage and width of quantile forecasts."""
     return M.interval_metrics(VF.quantile_rows(load(spark, root, "predictions"), panel(spark, root)))
 
 
