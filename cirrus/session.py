@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -45,16 +48,36 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 def apply_runtime_conf(spark: SparkSession) -> None:
     """Set the runtime SQL settings the jobs rely on (UTC time zone, lean planning)."""
+    ship_package(spark)
     for key, value in RUNTIME_SQL_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
 
 
+_shipped_to: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application.
+
+    Python steps are pickled by reference, so workers have to import the package; they need no
+    installed copy and no PYTHONPATH this way.
+    """
+    application = spark.sparkContext.applicationId
+    if application not in _shipped_to:
+        package = Path(__file__).resolve().parent
+        folder = tempfile.mkdtemp(prefix=f"{package.name}-package-")
+        archive = shutil.make_archive(os.path.join(folder, package.name), "zip", package.parent, package.name)
+        spark.sparkContext.addPyFile(archive)
+        _shipped_to.add(application)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming state write below it. A session without the
-    setting (a laptop or a test) gets a fresh folder under the system temp directory.
+    Jobs that cut lineage or keep streaming state write below it. A local session without the
+    setting (a laptop or a test) gets a fresh folder under the system temp directory; on a
+    cluster the setting is required.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
@@ -62,8 +85,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    import tempfile
-
+    if not sc.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir is not set: name a folder that all executors share")
     local = tempfile.mkdtemp(prefix="cirrus-ckpt-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
