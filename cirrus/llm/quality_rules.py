@@ -131,7 +131,10 @@ def keep_well_formed(docs: DataFrame, text: str = "text") -> DataFrame:
     prefix = "_quality_"
     while any(c.lower().startswith(prefix) for c in docs.columns):
         prefix = "_" + prefix
-    return measure(docs, text, prefix).where(passes(prefix)).select(*[docs[c] for c in docs.columns])
+    # A row number is never computed twice, so Spark filters above it and measures each text once.
+    # Otherwise it would repeat the measures inside the filter, and theirs inside each other.
+    measured = measure(docs, text, prefix).withColumn(prefix + "row", F.monotonically_increasing_id())
+    return measured.where(passes(prefix) & (F.col(prefix + "row") >= 0)).select(*docs.columns)
 
 
 def judge_documents(spark: SparkSession, root: str) -> DataFrame:
