@@ -29,7 +29,7 @@ from cirrus.operators import verification as VF
 from cirrus.plans.common import load
 from cirrus.session import checkpoint_dir, scratch_path
 from cirrus.sources import payloads as PL
-from cirrus.sources.sinks import append_absent, append_rows
+from cirrus.sources.sinks import append_absent, append_rows, read_if_exists
 
 DEFAULT_AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
@@ -69,7 +69,7 @@ def monitoring_cycle(spark: SparkSession, root: str, as_of: datetime = DEFAULT_A
     """One monitoring run: verify, drift, trailing metrics, health, staleness, then alerts.
 
     New alert requests get ids after the stored ones and go through the cooldown together with
-    the stored request history. Returns this cycle's requests with an ``emitted`` flag; every
+    the stored request history and the alerts of earlier cycles in ``out_dir``. Returns this cycle's requests with an ``emitted`` flag; every
     intermediate result is appended under ``out_dir``.
     """
     out = out_dir or _out_dir(spark, "monitoring")
@@ -80,14 +80,20 @@ def monitoring_cycle(spark: SparkSession, root: str, as_of: datetime = DEFAULT_A
     verified = VF.verify_forecasts(load(spark, root, "predictions"), panel)
     append_absent(spark, verified, f"{out}/verifications", VF.VERIFY_KEY)
     verified = spark.read.parquet(f"{out}/verifications")
-    drift = D.drift_report(panel)
-    append_rows(drift.withColumn("checked_at", F.lit(as_of).cast("timestamp")), f"{out}/drift_events")
+    drift = D.drift_report(panel).withColumn("checked_at", F.lit(as_of).cast("timestamp"))
+    append_rows(drift, f"{out}/drift_events")
+    # This cycle's events only, read back rather than computed again.
+    drift = spark.read.parquet(f"{out}/drift_events").filter(F.col("checked_at") == F.lit(as_of).cast("timestamp")).distinct()
     trailing = VF.trailing_performance(verified)
     append_rows(trailing.withColumn("checked_at", F.lit(as_of).cast("timestamp")), f"{out}/performance_events")
     health = L.model_health(trailing, versions)
     stale = L.stale_stations(observations, as_of)
     history = load(spark, root, "alert_requests")
-    new = alert_candidates(spark.read.parquet(f"{out}/drift_events"), health, stale, versions, as_of)
+    # Alerts of earlier cycles count for the cooldown and for the ids.
+    raised = read_if_exists(spark, f"{out}/alerts")
+    if raised is not None:
+        history = history.unionByName(raised.select(*history.columns))
+    new = alert_candidates(drift, health, stale, versions, as_of)
     next_id = history.agg(F.coalesce(F.max("request_id"), F.lit(0)).alias("_m"))
     # Ids for this cycle's requests: a window over the cycle's few candidates only.
     ordered = new.withColumn("_o", F.row_number().over(Window.orderBy("alert_type", "scope")))
