@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from cirrus.config import DEFAULT_PROVIDER, HOURLY_COLUMNS, MEASURES, VALID_RANGES
 from cirrus.operators import validation as V
 from cirrus.plans.common import PANEL_CTES_SQL, RANGE_VIOLATION_SQL, load, panel
+from cirrus.session import scratch_path
 
 
 def validate_observations(spark: SparkSession, root: str) -> DataFrame:
@@ -47,6 +49,20 @@ def publish_silver(spark: SparkSession, root: str, out_dir: str, provider: str =
     return spark.read.parquet(panel_path)
 
 
+def silver_days(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the silver layer to a new shared folder and count, per date, what went in and out."""
+    out_dir = scratch_path(spark, f"silver-{uuid.uuid4().hex}")
+    published = publish_silver(spark, root, out_dir).select(
+        F.to_date("observation_time").alias("date"), "location_id", F.lit("published").alias("fate"))
+    removed = spark.read.parquet(os.path.join(out_dir, "quarantine")).select(
+        F.to_date("observation_time").alias("date"), "location_id", F.col("reason").alias("fate"))
+    is_published, is_repeat = F.col("fate") == "published", F.col("fate") == "duplicate"
+    return published.unionByName(removed).groupBy("date").agg(
+        F.count("*").alias("rows_in"), F.count_if(is_repeat).alias("duplicate_rows"),
+        F.count_if(~is_published & ~is_repeat).alias("out_of_range_rows"), F.count_if(is_published).alias("rows_out"),
+        F.count_distinct(F.when(is_published, F.col("location_id"))).alias("stations"))
+
+
 def validation_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Observation rows that validation removes, each with its reason (duplicate or out of range)."""
     rows = V.quarantine(load(spark, root, "observations"))
