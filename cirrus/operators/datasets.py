@@ -37,6 +37,12 @@ def split_bounds(panel: DataFrame, cfg: SplitConfig = SplitConfig(), approximate
     return panel.agg(q.alias("_q")).select(F.col("_q")[0].alias("_q1"), F.col("_q")[1].alias("_q2"))
 
 
+def with_split(rows: DataFrame, panel: DataFrame, cfg: SplitConfig = SplitConfig()) -> DataFrame:
+    """``rows`` with the ``split`` their hour has in ``panel``: a comparison with two bounds, not a join."""
+    label = _split_label(F.unix_micros("observation_time"), F.col("_q1"), F.col("_q2"))
+    return rows.crossJoin(F.broadcast(split_bounds(panel, cfg))).withColumn("split", label).drop("_q1", "_q2")
+
+
 def chronological_split(panel: DataFrame, cfg: SplitConfig = SplitConfig(), approximate: bool = False) -> DataFrame:
     bounds = split_bounds(panel, cfg, approximate)
     rows = panel.select(*KEY).crossJoin(F.broadcast(bounds))
@@ -70,10 +76,10 @@ def expanding_folds(panel: DataFrame, split: DataFrame, k: int = 2) -> DataFrame
         F.col("fold").cast("int").alias("fold"), "location_id", "observation_time", "role")
 
 
-def training_set(panel: DataFrame, split: DataFrame) -> DataFrame:
+def training_set(panel: DataFrame) -> DataFrame:
     """Every labelled (station hour, task, horizon) with its split."""
     labels = build_targets(panel).filter(F.col("label").isNotNull())
-    return labels.join(split.select(*KEY, "split"), KEY).select(
+    return with_split(labels, panel).select(
         "location_id", "observation_time", "task", "horizon_hours", "label", "split")
 
 

@@ -72,6 +72,19 @@ def build_targets(panel: DataFrame, tasks: Iterable = TASKS) -> DataFrame:
     return wide.select("location_id", "observation_time", F.inline(arr)).withColumnRenamed("value", "label")
 
 
+def label_column(task: str, horizon: int) -> str:
+    """The column of ``wide_targets`` that holds a task's label at a horizon."""
+    return f"label_{task}_{horizon}h"
+
+
+def wide_targets(panel: DataFrame, tasks: Iterable = TASKS) -> DataFrame:
+    """One row per panel row with the labels of ``build_targets`` as columns."""
+    pairs = task_pairs(tasks)
+    wide, names = values_at_offsets(panel, [(src, h) for _, src, h in pairs])
+    return wide.select("location_id", "observation_time", *[
+        task_encoding(F.lit(name), F.col(names[(src, h)])).alias(label_column(name, h)) for name, src, h in pairs])
+
+
 def persistence_forecast(panel: DataFrame, tasks: Iterable = TASKS) -> DataFrame:
     """The current value, encoded per task, as the forecast for every horizon."""
     pairs = task_pairs(tasks)

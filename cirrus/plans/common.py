@@ -7,11 +7,13 @@ written against the raw tables registered as views under their names.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cirrus.config import DEFAULT_PROVIDER, HOURLY_COLUMNS, MEASURES, VALID_RANGES
 from cirrus.operators.validation import clean_panel
-from cirrus.session import apply_runtime_conf, checkpoint_dir
+from cirrus.session import apply_runtime_conf, checkpoint_dir, scratch_path
 from cirrus.sources.tables import read_table
 
 
@@ -37,6 +39,14 @@ def shared_panel(spark: SparkSession, root: str, provider: str = DEFAULT_PROVIDE
     return panel(spark, root, provider).checkpoint()
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet below the shared checkpoint folder and read back, so that each later
+    reader takes only the columns it needs."""
+    path = scratch_path(df.sparkSession, "tables", f"{name}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _nan_null(c: str) -> str:
     return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
 

@@ -20,13 +20,13 @@ from cirrus.config import CLASS_TASKS, REGRESSION_TASKS, AlertConfig, GateConfig
 from cirrus.functions.derived import add_hours
 from cirrus.operators import datasets as DS
 from cirrus.operators import drift as D
-from cirrus.operators import features as FE
 from cirrus.operators import lifecycle as L
 from cirrus.operators import metrics as M
 from cirrus.operators import models as MD
 from cirrus.operators import validation as V
 from cirrus.operators import verification as VF
-from cirrus.plans.common import load
+from cirrus.plans.common import load, stored
+from cirrus.plans.models import matrix_of
 from cirrus.session import checkpoint_dir, scratch_path
 from cirrus.sources import payloads as PL
 from cirrus.sources.sinks import append_absent, append_rows, read_if_exists
@@ -142,7 +142,9 @@ def test_metrics(reg: DataFrame | None, rain: DataFrame | None, klass: DataFrame
             F.lit("skill_vs_persistence"), "skill_vs_persistence").alias("metrics")))
     if rain is not None:
         rows = evaluation_rows(rain.withColumnRenamed("probability", "forecast"))
-        bm = M.binary_metrics(rows).join(M.pr_auc(rows).select(*M.GROUP, "pr_auc"), M.GROUP, "left") \
+        # Flags were set with each model's own threshold.
+        flags = evaluation_rows(rain.withColumn("forecast", F.col("predicted").cast("double")))
+        bm = M.binary_metrics(flags).join(M.pr_auc(rows).select(*M.GROUP, "pr_auc"), M.GROUP, "left") \
             .join(M.roc_auc(rows).select(*M.GROUP, "auc"), M.GROUP, "left") \
             .join(M.probability_scores(rows).select(*M.GROUP, "brier"), M.GROUP, "left")
         frames.append(bm.select(*M.GROUP, F.create_map(
@@ -168,11 +170,8 @@ def train_and_register(spark: SparkSession, root: str, out_dir: str, tasks: list
     if extra_observations is not None:
         observations = observations.unionByName(extra_observations, allowMissingColumns=True)
     panel = V.clean_panel(observations).checkpoint()
-    split = DS.chronological_split(panel)
-    stats = FE.standardize_stats(panel, split)
+    stats, matrix = matrix_of(spark, root, panel)
     stats_rows = [r.asDict() for r in stats.collect()]
-    features = DS.feature_table(panel, load(spark, root, "forecasts"), load(spark, root, "stations"), stats)
-    matrix = MD.training_matrix(features, DS.training_set(panel, split)).checkpoint()
     wanted = set(tasks) if tasks else None
 
     def keep(names):
@@ -184,33 +183,32 @@ def train_and_register(spark: SparkSession, root: str, out_dir: str, tasks: list
     fitted = MD.fit_regressions(matrix, reg_pairs, MD.regression_families())
     fitted_rain = MD.fit_rain(matrix, [h for _, h in rain_pairs], MD.binary_families())
     fitted_class = MD.fit_multiclass(matrix, class_pairs, MD.multiclass_families())
-    test = matrix.filter(F.col("split") == "test")
-    run_ids = {}
-
-    def vid(f) -> str:
-        key = f"{f.task}:{f.horizon}:{f.family}:{stamp.isoformat()}"
-        run_ids[(f.task, f.horizon, f.family)] = "run_" + hashlib.sha256(key.encode()).hexdigest()[:16]
-        return _version_id(run_ids[(f.task, f.horizon, f.family)])
-
-    def scored(items, predict, extra=None):
-        frames = [predict(f, test.filter((F.col("task") == f.task) & (F.col("horizon_hours") == f.horizon)))
-                  .withColumn("model_version_id", F.lit(vid(f))).withColumn("task", F.lit(f.task))
-                  for f in items]
-        return reduce(lambda a, b: a.unionByName(b), frames) if frames else None
-
-    reg = scored(fitted, MD.predict_regression)
-    rain = scored(fitted_rain, MD.predict_rain)
-    klass = scored(fitted_class, lambda f, r: MD.predict_class(f, r).join(
-        r.select("location_id", "observation_time", F.col("label").alias("_y")), ["location_id", "observation_time"])
-        .withColumnRenamed("label", "class_label").withColumnRenamed("_y", "label"))
-    if reg is None and rain is None and klass is None:
+    everything = [*fitted, *fitted_rain, *fitted_class]
+    run_ids = {(f.task, f.horizon, f.family): "run_" + hashlib.sha256(
+        f"{f.task}:{f.horizon}:{f.family}:{stamp.isoformat()}".encode()).hexdigest()[:16] for f in everything}
+    if not everything:
         return spark.createDataFrame([], REGISTRY_SCHEMA)
+    # One row per fitted model.
+    ids = F.broadcast(spark.createDataFrame([(*k, _version_id(v)) for k, v in run_ids.items()],
+                                            "task string, horizon_hours int, model_name string, model_version_id string"))
+
+    def scored(frames: list[DataFrame], name: str) -> DataFrame | None:
+        """Predictions with their version ids, stored because several metrics read them."""
+        if not frames:
+            return None
+        rows = reduce(lambda a, b: a.unionByName(b), frames)
+        return stored(rows.join(ids, ["task", "horizon_hours", "model_name"]), name)
+
+    reg = scored([MD.predict_regressions(fitted, matrix)] if fitted else [], "regression-tests")
+    rain = scored([MD.predict_rain(f, MD.pair_rows(matrix, f.task, f.horizon, "test")).withColumn("task", F.lit(f.task))
+                   for f in fitted_rain], "rain-tests")
+    klass = scored([MD.predict_class(f, MD.pair_rows(matrix, f.task, f.horizon, "test"), keep=["actual"])
+                    .withColumnRenamed("label", "class_label").withColumnRenamed("actual", "label")
+                    for f in fitted_class], "class-tests")
     metrics = test_metrics(reg, rain, klass, panel)
-    rows = []
-    for f in [*fitted, *fitted_rain, *fitted_class]:
-        path = MD.save_fitted(f, out_dir, MD.MODEL_FEATURES, stats_rows)
-        rows.append((_version_id(run_ids[(f.task, f.horizon, f.family)]), f.family, f.task, int(f.horizon), None,
-                     "Candidate", run_ids[(f.task, f.horizon, f.family)], path, stamp))
+    paths = MD.run_parallel([lambda f=f: MD.save_fitted(f, out_dir, MD.MODEL_FEATURES, stats_rows) for f in everything])
+    rows = [(_version_id(run_ids[(f.task, f.horizon, f.family)]), f.family, f.task, int(f.horizon), None,
+             "Candidate", run_ids[(f.task, f.horizon, f.family)], path, stamp) for f, path in zip(everything, paths)]
     versions = spark.createDataFrame(rows, REGISTRY_SCHEMA).join(
         metrics.select(F.col("model_version_id").alias("version_id"), "metrics"), "version_id", "left") \
         .withColumn("metrics", F.coalesce(F.col("metrics"), F.create_map().cast("map<string,double>")))

@@ -42,13 +42,13 @@ def expanding_folds(spark: SparkSession, root: str) -> DataFrame:
 def build_training_set(spark: SparkSession, root: str) -> DataFrame:
     """Every labelled station hour, task and horizon with its split: the one dataset all fits read."""
     p = shared_panel(spark, root)
-    return DS.training_set(p, DS.chronological_split(p))
+    return DS.training_set(p)
 
 
 def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Rows, station hours and time bounds per split with a content-derived dataset id."""
     p = shared_panel(spark, root)
-    return DS.dataset_manifest(DS.training_set(p, DS.chronological_split(p)))
+    return DS.dataset_manifest(DS.training_set(p))
 
 
 def publish_training_set(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
@@ -57,7 +57,7 @@ def publish_training_set(spark: SparkSession, root: str, out_dir: str) -> DataFr
     Returns the manifest rows.
     """
     p = shared_panel(spark, root)
-    training = DS.training_set(p, DS.chronological_split(p))
+    training = DS.training_set(p)
     path = os.path.join(out_dir, "training_set")
     training.repartition("split", "task", "location_id").sortWithinPartitions("split", "task", "horizon_hours") \
         .write.mode("overwrite").option("maxRecordsPerFile", 5_000_000).partitionBy("split").parquet(path)
