@@ -112,6 +112,31 @@ def trailing_performance(verified: DataFrame, window_hours: int = 168) -> DataFr
         .select("model_version_id", "task", "window_start", "window_end", "n", "mae", "rmse", "bias")
 
 
+def promotion_impact(deployments: DataFrame, verified: DataFrame, hours: int = 168) -> DataFrame:
+    """Per promotion, the mean error of its task and horizon in the ``hours`` before and after it.
+
+    Errors are summed by issue time first, so promotions meet one row per hour and not every prediction.
+    """
+    key = ["task", "horizon_hours"]
+    errors = verified.groupBy(*key, "issue_time").agg(
+        F.count("*").alias("_rows"), F.count("error").alias("_n"), F.sum(F.abs("error")).alias("_sum"))
+    promotions = deployments.filter(F.col("action") == "promote") \
+        .select("deployment_id", "model_version_id", *key, "created_at")
+    width, issued, promoted = F.make_dt_interval(hours=F.lit(hours)), F.col("issue_time"), F.col("created_at")
+    near = promotions.select("deployment_id", *key, "created_at").join(errors, key) \
+        .filter((issued >= promoted - width) & (issued < promoted + width))
+
+    def side(name: str, inside: Column) -> list[Column]:
+        total = lambda column: F.sum(F.when(inside, F.col(column)))
+        return [F.coalesce(total("_rows"), F.lit(0)).alias(f"n_{name}"), (total("_sum") / F.nullif(total("_n"), F.lit(0))).alias(f"mae_{name}")]
+
+    sides = near.groupBy("deployment_id").agg(*side("before", issued < promoted), *side("after", issued >= promoted))
+    before, after = F.col("mae_before"), F.col("mae_after")
+    return promotions.join(sides, "deployment_id", "left").fillna(0, ["n_before", "n_after"]).select(
+        "deployment_id", "model_version_id", *key, "created_at", "n_before", "mae_before", "n_after", "mae_after",
+        (100 * (after - before) / F.nullif(before, F.lit(0.0))).alias("change_pct"))
+
+
 def error_analysis(verified: DataFrame, panel: DataFrame) -> DataFrame:
     """Temperature errors by regime, hour, month, weekday and 4-hour block, in one expanded scan."""
     rows = verified.filter((F.col("task") == "temperature") & F.col("error").isNotNull())

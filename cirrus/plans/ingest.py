@@ -97,17 +97,20 @@ FROM fi WHERE NOT EXISTS (SELECT 1 FROM forecasts s WHERE s.location_id = fi.loc
 
 _DAILY_VALUES = ",\n    ".join(f"{_num('daily', src)} AS {dst}" for src, dst in PL.DAILY_RENAMES)
 
-PARSE_DAILY_BLOCKS_SQL = f"""
-WITH pj AS (SELECT *, CAST(json_array_length(body, '$.daily.time') AS BIGINT) AS n FROM payloads
+DAILY_ROWS_CTES_SQL = f"""
+pj AS (SELECT *, CAST(json_array_length(body, '$.daily.time') AS BIGINT) AS n FROM payloads
             WHERE json_valid(body) AND json_type(body, '$.daily') = 'OBJECT'
               AND json_type(body, '$.daily.time') = 'ARRAY'),
 dx AS (SELECT *, unnest(range(0, n)) AS i FROM pj),
-d AS (SELECT location_id, provider, kind, fetched_at, payload_id,
+d AS (SELECT location_id, provider, kind, fetched_at, payload_id, i,
         TRY_CAST(json_extract_string(body, '$.daily.time[' || i || ']') AS DATE) AS day,
         {_DAILY_VALUES}
       FROM dx),
 r AS (SELECT *, row_number() OVER (PARTITION BY location_id, provider, kind, day
-                                   ORDER BY fetched_at DESC, payload_id DESC) AS rk FROM d WHERE day IS NOT NULL)
+                                   ORDER BY fetched_at DESC, payload_id DESC, i) AS rk FROM d WHERE day IS NOT NULL)"""
+
+PARSE_DAILY_BLOCKS_SQL = f"""
+WITH {DAILY_ROWS_CTES_SQL}
 SELECT location_id, provider, kind, day, {', '.join(d for _, d in PL.DAILY_RENAMES)} FROM r WHERE rk = 1
 """
 

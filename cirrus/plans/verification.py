@@ -36,6 +36,11 @@ def trailing_performance(spark: SparkSession, root: str) -> DataFrame:
     return VF.trailing_performance(verified(spark, root))
 
 
+def promotion_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast errors in the week before and the week after each promotion."""
+    return VF.promotion_impact(load(spark, root, "deployments"), verified(spark, root))
+
+
 def error_analysis(spark: SparkSession, root: str) -> DataFrame:
     """Temperature errors by regime, hour, month, weekday and 4-hour block."""
     p = shared_panel(spark, root)
@@ -324,6 +329,20 @@ WHERE v.valid_time > en.window_end - INTERVAL 168 HOUR AND error IS NOT NULL
 GROUP BY v.model_version_id, v.task, en.window_end
 """
 
+PROMOTION_IMPACT_SQL = f"""
+WITH {VERIFIED_CTES_SQL},
+s AS (
+  SELECT d.deployment_id, d.model_version_id, d.task, d.horizon_hours, d.created_at,
+    count(v.task) FILTER (WHERE v.issue_time < d.created_at) AS n_before,
+    avg(abs(v.error)) FILTER (WHERE v.issue_time < d.created_at) AS mae_before,
+    count(v.task) FILTER (WHERE v.issue_time >= d.created_at) AS n_after,
+    avg(abs(v.error)) FILTER (WHERE v.issue_time >= d.created_at) AS mae_after
+  FROM deployments d LEFT JOIN verified v ON v.task = d.task AND v.horizon_hours = d.horizon_hours
+    AND v.issue_time >= d.created_at - INTERVAL 168 HOUR AND v.issue_time < d.created_at + INTERVAL 168 HOUR
+  WHERE d.action = 'promote' GROUP BY ALL)
+SELECT *, CASE WHEN mae_before <> 0 THEN 100 * (mae_after - mae_before) / mae_before END AS change_pct FROM s
+"""
+
 ERROR_ANALYSIS_SQL = f"""
 WITH {VERIFIED_CTES_SQL},
 t AS (SELECT v.error, v.valid_time, coalesce(
