@@ -72,20 +72,21 @@ class PieceEncoder:
         self.tokenizer = build_tokenizer(model)
         self.reference = sentencepiece.SentencePieceProcessor(model_proto=model)
         rules = protobuf.ModelProto.FromString(model).normalizer_spec
-        across = re.compile(f"[^{MARKER}]{MARKER}")
+        across, vocabulary = re.compile(f"[^{MARKER}]{MARKER}"), self.tokenizer.get_vocab()
+        self.marker = vocabulary.get(MARKER)
         self.by_word = (rules.add_dummy_prefix and not rules.precompiled_charsmap and not rules.remove_extra_whitespaces
-                        and not any(across.search(piece) for piece in self.tokenizer.get_vocab()))
+                        and self.marker is not None and not any(across.search(piece) for piece in vocabulary))
         self.known: dict[str, bytes] = {}
         self.different: set[str] = set()  # encoded otherwise than by the SentencePiece library
         self.changed: set[str] = set()  # not the same after decoding
 
     def _learn(self, words: list[str]) -> None:
-        """``words`` as they follow a space. Where the libraries disagree, SentencePiece's ids count."""
+        """``words`` as they follow a space. The ids are those of the ``tokenizers`` pipeline; SentencePiece's are only compared."""
         ours = [encoding.ids for encoding in self.tokenizer.encode_batch(words, add_special_tokens=False)]
         theirs = self.reference.encode(words, num_threads=1)
-        back = self.tokenizer.decode_batch(theirs, skip_special_tokens=False)
+        back = self.tokenizer.decode_batch(ours, skip_special_tokens=False)
         for word, a, b, text in zip(words, ours, theirs, back):
-            self.known[word] = np.array(b, "<u4").tobytes()
+            self.known[word] = np.array(a, "<u4").tobytes()
             if a != b:
                 self.different.add(word)
             if text != word:
@@ -97,7 +98,7 @@ class PieceEncoder:
             self.known, self.different, self.changed = {}, set(), set()
         # A lone space at the end has no word to learn: it is the marker itself.
         self.known[""] = b""
-        space = np.array([self.reference.piece_to_id(MARKER)], "<u4").tobytes()
+        space = np.array([self.marker], "<u4").tobytes() if self.by_word else b""
         parts = [[word[1:] for word in WORDS.findall(" " + text)] if self.by_word and text else [text or ""] for text in texts]
         new = list({word for words in parts for word in words if word not in self.known})
         if new:

@@ -88,6 +88,20 @@ def test_sentencepiece_ids_and_texts_are_the_same(spark, docs):
         assert np.frombuffer(row.ids, "<u4").tolist() == processor.encode(texts[row.doc] or "") and row.same_ids and row.same_text
 
 
+def test_ids_come_from_the_rebuilt_pipeline():
+    with open(os.path.join(FOLDER, "piece_bpe_32k.model"), "rb") as file:
+        encoder = sentencepiece.PieceEncoder(file.read())
+
+    class Other:  # stands for a library that disagrees
+        def encode(self, words, num_threads):
+            return [[5] for _ in words]
+
+    expected = encoder.tokenizer.encode("two words ", add_special_tokens=False).ids
+    encoder.reference = Other()
+    ids, same_ids = encoder.encode(["two words "])[0][:2]
+    assert np.frombuffer(ids, "<u4").tolist() == expected and not same_ids
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     rows = spark.range(3000).select(F.col("id").alias("doc"), F.xxhash64(F.when(F.col("id") > 1000, F.col("id"))).alias("hash"),
                                     (F.col("id") % 50 + 1).alias("size"), F.lit("x").alias("range_name"))  # a third are copies
