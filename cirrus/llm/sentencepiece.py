@@ -78,24 +78,20 @@ class PieceEncoder:
                         and self.marker is not None and not any(across.search(piece) for piece in vocabulary))
         self.known: dict[str, bytes] = {}
         self.different: set[str] = set()  # encoded otherwise than by the SentencePiece library
-        self.changed: set[str] = set()  # not the same after decoding
 
     def _learn(self, words: list[str]) -> None:
         """``words`` as they follow a space. The ids are those of the ``tokenizers`` pipeline; SentencePiece's are only compared."""
         ours = [encoding.ids for encoding in self.tokenizer.encode_batch(words, add_special_tokens=False)]
         theirs = self.reference.encode(words, num_threads=1)
-        back = self.tokenizer.decode_batch(ours, skip_special_tokens=False)
-        for word, a, b, text in zip(words, ours, theirs, back):
+        for word, a, b in zip(words, ours, theirs):
             self.known[word] = np.array(a, "<u4").tobytes()
             if a != b:
                 self.different.add(word)
-            if text != word:
-                self.changed.add(word)
 
-    def encode(self, texts: Sequence[str | None]) -> list[tuple[bytes, bool, bool]]:
-        """Per text its ids (little-endian unsigned 32-bit), whether both libraries agree, and whether decoding restores it."""
+    def encode(self, texts: Sequence[str | None]) -> list[tuple[bytes, bool]]:
+        """Per text its ids (little-endian unsigned 32-bit) and whether both libraries agree."""
         if len(self.known) > MAX_WORDS:
-            self.known, self.different, self.changed = {}, set(), set()
+            self.known, self.different = {}, set()
         # A lone space at the end has no word to learn: it is the marker itself.
         self.known[""] = b""
         space = np.array([self.marker], "<u4").tobytes() if self.by_word else b""
@@ -106,9 +102,13 @@ class PieceEncoder:
         out = []
         for words in parts:
             ids = b"".join(map(self.known.__getitem__, words)) + (space if len(words) > 1 and not words[-1] else b"")
-            out.append((ids, self.different.isdisjoint(words), self.changed.isdisjoint(words)))
+            out.append((ids, self.different.isdisjoint(words)))
         return out
 
+    def decode(self, ids: Sequence[bytes | None]) -> list[str]:
+        """The text of each sequence of ids, as ``encode`` gives them; None counts as empty."""
+        return self.tokenizer.decode_batch([np.frombuffer(x or b"", "<u4").tolist() for x in ids], skip_special_tokens=False)
+
 
 @lru_cache(maxsize=2)
 def piece_encoder(model: bytes) -> PieceEncoder:
@@ -119,7 +119,7 @@ def piece_encoder(model: bytes) -> PieceEncoder:
 def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     """``doc``, ``ids``, ``same_ids`` and ``same_text`` for every row of ``docs`` (``doc``, ``text``); NULL counts as empty.
 
-    same_ids: both libraries give these ids. same_text: decoding them gives the text.
+    same_ids: both libraries give these ids. same_text: decoding the row's ids gives its text.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -129,12 +129,29 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
-                ids, same_ids, same_text = zip(*encoder.encode(part["text"].tolist()))
+                texts = part["text"].tolist()
+                ids, same_ids = zip(*encoder.encode(texts))
+                same_text = [back == (text or "") for back, text in zip(encoder.decode(ids), texts)]
                 yield pd.DataFrame({"doc": part["doc"], "ids": ids, "same_ids": same_ids, "same_text": same_text})
 
     return docs.select("doc", "text").mapInPandas(encode, "doc long, ids binary, same_ids boolean, same_text boolean")
 
 
+def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
+    """``doc`` and ``text`` for every row of ``encoded`` (``doc``, ``ids`` as ``encode_pieces`` gives them); NULL counts as empty."""
+    sent = encoded.sparkSession.sparkContext.broadcast(model)
+
+    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        os.environ.setdefault("RAYON_NUM_THREADS", str(TaskContext.get().cpus()))  # threads of a batch
+        encoder = piece_encoder(sent.value)
+        for batch in batches:
+            for at in range(0, len(batch), 500):
+                part = batch.iloc[at:at + 500]
+                yield pd.DataFrame({"doc": part["doc"], "text": encoder.decode(part["ids"].tolist())})
+
+    return encoded.select("doc", "ids").mapInPandas(decode, "doc long, text string")
+
+
 def encode_documents(spark: SparkSession, root: str, model: str | None = None) -> DataFrame:
     """Length and checksum of the ids of every stored document, with the proofs of encoding and decoding.
 

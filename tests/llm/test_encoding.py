@@ -88,6 +88,15 @@ def test_sentencepiece_ids_and_texts_are_the_same(spark, docs):
         assert np.frombuffer(row.ids, "<u4").tolist() == processor.encode(texts[row.doc] or "") and row.same_ids and row.same_text
 
 
+def test_stored_ids_become_texts_again(spark, docs):
+    with open(os.path.join(FOLDER, "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    more = spark.createDataFrame([(100, " a  b  "), (101, " ")], docs.schema)
+    texts = {3 * i: t or "" for i, t in enumerate(TEXTS)} | {100: " a  b  ", 101: " "}
+    encoded = sentencepiece.encode_pieces(docs.unionByName(more), model).select("doc", "ids")
+    assert {r.doc: r.text for r in sentencepiece.decode_pieces(encoded, model).collect()} == texts
+
+
 def test_ids_come_from_the_rebuilt_pipeline():
     with open(os.path.join(FOLDER, "piece_bpe_32k.model"), "rb") as file:
         encoder = sentencepiece.PieceEncoder(file.read())
