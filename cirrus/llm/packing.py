@@ -125,12 +125,13 @@ def assemble_sequences(pieces: DataFrame, length: int = SEQUENCE_LENGTH, pad: in
 
 
 def pack(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Pieces of ``docs`` (doc_id, text) with their places and the CRC-32 of their ids."""
+    """Pieces of ``docs`` (doc_id, text) with their places and ids; ``assemble_sequences`` joins them."""
     definition = shared_tokenizer(docs.sparkSession, tokenizer)
     pieces = pack_along_curve(docs.select(F.col("doc_id").cast("long").alias("doc"), "text"), definition)
-    return pieces.select(F.col("doc").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return pieces.select(F.col("doc").alias("doc_id"), "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
 
 
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
-    """All stored documents packed into training sequences of 4096 ids, related documents together."""
-    return pack(read_corpus_table(spark, root, "documents"))
+    """Places and CRC-32 of the pieces of all stored documents in training sequences of 4096 ids, related documents together."""
+    return pack(read_corpus_table(spark, root, "documents")).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

@@ -69,6 +69,14 @@ def test_packing_keeps_every_id_and_fills_sequences(spark, docs):
     assert len(whole) == len(sizes) and {len(r.ids) for r in whole} == {512}
 
 
+def test_packed_documents_become_whole_sequences(spark, docs):
+    pieces = packing.pack(docs.withColumnRenamed("doc", "doc_id"))
+    sequences = sorted(packing.assemble_sequences(pieces, pad=-1).collect())
+    found = [i for row in sequences for i in row.ids if i >= 0]
+    assert {len(row.ids) for row in sequences} == {packing.SEQUENCE_LENGTH}
+    assert sorted(found) == sorted(i for text in TEXTS for i in _ids(text, packing.END_OF_TEXT))
+
+
 def test_hilbert_neighbours_touch():
     side = np.arange(8)
     cube = np.stack(np.meshgrid(side, side, side), axis=-1).reshape(-1, 3)
