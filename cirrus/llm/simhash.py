@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cirrus.llm.common import read_corpus_table, written
+from cirrus.llm.common import free_name, read_corpus_table, written
 from cirrus.llm.components import component_roots
 
 SEED = 42
@@ -209,11 +209,20 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
 def keep_one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 4,
                            max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs`` without near copies: of each group the document with the smallest key stays."""
-    groups = near_duplicate_groups(docs, key, text, words, max_bits)
-    copies = written(groups.where(F.col(key) != F.col("component_id")).select(key).distinct(), "copies")
-    # The keys are small next to the texts: hashing them spares a sort of the texts.
-    return docs.join(copies.hint("shuffle_hash"), key, "left_anti").select(*docs.columns)
+    """The rows of ``docs`` without near copies: of each group one row with the smallest key stays.
+
+    Repeated rows are copies too. Rows with a NULL key are grouped like any other, and one of them
+    stays only where no row of the group has a key.
+    """
+    # Keys may repeat or be missing, so rows are told apart by a number, stored to stay the same.
+    row = free_name(docs, "row")
+    numbered = written(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicate_groups(numbered, row, text, words, max_bits).select(F.col(row).alias("at"), "component_id")
+    keys = numbered.select(F.col(row).alias("at"), F.col(key).alias("key"))
+    first = F.min(F.struct(F.col("key").isNull(), "key", "at"))["at"]
+    kept = written(groups.join(keys, "at").groupBy("component_id").agg(first.alias(row)).select(row), "kept")
+    # The numbers are small next to the texts: hashing them spares a sort of the texts.
+    return numbered.join(kept.hint("shuffle_hash"), row, "left_semi").select(*docs.columns)
 
 
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

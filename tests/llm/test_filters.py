@@ -104,6 +104,13 @@ def test_one_document_of_each_group_stays(docs):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_and_rows_without_key_are_copies_too(spark):
+    other = "Nothing here is like the text above, so it makes a group of its own."
+    rows = [(None, PROSE), (4, PROSE), (4, PROSE), (7, PROSE), (None, other), (None, other), (None, other)]
+    kept = simhash.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter([(4, PROSE), (None, other)])
+
+
 def test_secrets_are_found_once_per_blob_and_joined_to_every_path(spark, tmp_path):
     text = 'x token = "abcdefgh12" AKIA' + "B" * 12 + " password=short " + "0f" * 16
     rows = [("a", text), ("b", text), ("c", None), ("d", "plain"), ("a", "API_KEY: 12345678é")]
