@@ -160,7 +160,7 @@ def test_metrics(reg: DataFrame | None, rain: DataFrame | None, klass: DataFrame
 
 def train_and_register(spark: SparkSession, root: str, out_dir: str, tasks: list[str] | None = None,
                        extra_observations: DataFrame | None = None, gate: GateConfig = GateConfig(),
-                       created_at: datetime | None = None) -> DataFrame:
+                       created_at: datetime | None = None, extra_forecasts: DataFrame | None = None) -> DataFrame:
     """Fit every labelled (task, horizon) of ``tasks`` with every family, evaluate on the test split,
     save models with their feature list, scaler and threshold, register versions and training
     runs, and promote the best passing version per key. Returns the registered versions."""
@@ -170,7 +170,7 @@ def train_and_register(spark: SparkSession, root: str, out_dir: str, tasks: list
     if extra_observations is not None:
         observations = observations.unionByName(extra_observations, allowMissingColumns=True)
     panel = V.clean_panel(observations).checkpoint()
-    stats, matrix = matrix_of(spark, root, panel)
+    stats, matrix = matrix_of(spark, root, panel, extra_forecasts)
     stats_rows = [r.asDict() for r in stats.collect()]
     wanted = set(tasks) if tasks else None
 
@@ -240,11 +240,14 @@ def train_and_register(spark: SparkSession, root: str, out_dir: str, tasks: list
 
 
 def full_training(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest the landed archive payloads, then train, evaluate, gate and register every model."""
+    """Ingest the landed archive and forecast payloads, then train, evaluate, gate and register every model."""
     out = out_dir or _out_dir(spark, "training")
-    landed = PL.ingest_archive_payloads(load(spark, root, "payloads"), load(spark, root, "observations")) \
+    payloads = load(spark, root, "payloads")
+    landed = PL.ingest_archive_payloads(payloads, load(spark, root, "observations")) \
         .withColumn("ingestion_time", F.current_timestamp())
-    return train_and_register(spark, root, out, extra_observations=landed)
+    # Stored, since the features read forecasts several times.
+    forecasts = stored(PL.ingest_forecast_payloads(payloads, load(spark, root, "forecasts")), "landed-forecasts")
+    return train_and_register(spark, root, out, extra_observations=landed, extra_forecasts=forecasts)
 
 
 def retrain(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:

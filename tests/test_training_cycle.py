@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from cirrus.operators import datasets as DS
 from cirrus.operators import models as MD
 from cirrus.plans import cycles, serving
 from cirrus.plans.common import load
@@ -25,3 +27,19 @@ def test_registered_models_are_measured_and_score(spark, root_small, tmp_path, m
     scores = serving.score_batch(spark, root_small, spark.read.parquet(f"{out}/model_versions"), deployments)
     champions = {r["version_id"] for r in registered if r["current_stage"] == "Champion"}
     assert champions and {r[0] for r in scores.select("model_version_id").distinct().collect()} == champions
+
+
+def test_landed_forecasts_reach_the_features(spark, root_medium, tmp_path, monkeypatch):
+    class Seen(Exception):
+        """Ends the run before the models are fitted."""
+
+    def feature_table(panel, forecasts, stations, stats):
+        raise Seen(forecasts)
+
+    monkeypatch.setattr(DS, "feature_table", feature_table)
+    with pytest.raises(Seen) as seen:
+        cycles.full_training(spark, root_medium, tmp_path.as_uri())
+    run = ["location_id", "provider", "issue_time"]
+    landed = load(spark, root_medium, "payloads").where("kind = 'forecast'").select("request_id").distinct()
+    new = seen.value.args[0].join(load(spark, root_medium, "forecasts").select(*run), run, "left_anti")
+    assert new.join(landed, "request_id", "left_semi").count() > 0
