@@ -30,7 +30,8 @@ NAMES = {"system": 0, "instructions": 0, "user": 1, "human": 1, "customer": 1, "
          "assistant": 2, "ai": 2, "bot": 2, "agent": 2, "answer": 2, "a": 2}
 MARKED_LINE = re.compile(rf"^[ \t>*#]*({'|'.join(NAMES)})[ \t*]*:[ \t*]*", re.IGNORECASE | re.MULTILINE)
 FEATURES = 64  # kinds of blocks: 16 lengths, one line or more, with a question or not
-CHUNK = 256  # messages
+CHUNK = 256  # blocks
+START = 3  # what comes before the first block of a conversation, beside the roles
 UNMARKED = -1
 BLOCKS = "id string, turn long, part int, marker int, feature int, text string"
 
@@ -58,6 +59,24 @@ def _blocks(messages: DataFrame) -> DataFrame:
     return messages.mapInPandas(split, BLOCKS)
 
 
+def _in_order(blocks: DataFrame) -> DataFrame:
+    """``row``, ``id``, ``marker``, ``feature``, place ``at`` in the order of all conversations, and ``chunk``.
+
+    Range partitions hold consecutive stretches of that order. Places are counted within each,
+    on top of the sizes of those before, so equal turns or conversations never meet in one task.
+    """
+    order = ["id", "turn", "part", "text", "row"]
+    number = F.monotonically_increasing_id()  # partition number in the upper bits, then the place in it
+    places = written(blocks.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("number", number)
+                     .select("row", "id", "marker", "feature", F.shiftright("number", 33).alias("stretch"),
+                             F.col("number").bitwiseAND((1 << 33) - 1).alias("inside")), "block-order")
+    before = F.sum("count").over(Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1))
+    starts = written(places.groupBy("stretch").count().select("stretch", F.coalesce(before, F.lit(0)).alias("start")), "stretches")
+    at = F.col("start") + F.col("inside")
+    return places.join(F.broadcast(starts), "stretch").select(
+        "row", "id", "marker", "feature", at.alias("at"), F.floor(at / CHUNK).alias("chunk"))
+
+
 def _log_shares(counts: np.ndarray) -> np.ndarray:
     """Logarithms of the shares in each row, with one added to every count."""
     return np.log((counts + 1) / (counts + 1).sum(axis=-1, keepdims=True))
@@ -66,16 +85,16 @@ def _log_shares(counts: np.ndarray) -> np.ndarray:
 def fit_model(blocks: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Log probabilities of the first role, of the next role by role, and of each feature by role.
 
-    Counted over all neighbouring blocks with markers. The last message of a chunk is also
+    Counted over all neighbouring blocks with markers. The last block of a chunk is also
     counted with the next chunk, so no pair is missed and no conversation meets in one task.
     """
-    chunk = F.floor(F.col("turn") / CHUNK)
-    places = blocks.select("id", "turn", "part", "marker", chunk.alias("own"),
-                           F.explode(F.array(chunk, F.floor((F.col("turn") + 1) / CHUNK))).alias("chunk")).distinct()
-    before = F.lag("marker").over(Window.partitionBy("id", "chunk").orderBy("turn", "part"))
-    pairs = (places.withColumn("before", before).where("own = chunk AND marker >= 0 AND before >= 0")
-             .groupBy("before", "marker").count().collect())
-    starts = blocks.where("turn = 0 AND part = 0 AND marker >= 0").groupBy("marker").count().collect()
+    chunks = F.array_distinct(F.array("chunk", F.floor((F.col("at") + 1) / CHUNK)))
+    places = blocks.select("id", "at", "marker", F.col("chunk").alias("own"), F.explode(chunks).alias("chunk"))
+    window = Window.partitionBy("chunk").orderBy("at")
+    places = (places.withColumn("same", F.coalesce(F.lag("id").over(window) == F.col("id"), F.lit(False)))
+              .withColumn("before", F.lag("marker").over(window)).where("own = chunk AND marker >= 0"))
+    pairs = places.where("same AND before >= 0").groupBy("before", "marker").count().collect()
+    starts = places.where("NOT same").groupBy("marker").count().collect()
     features = blocks.where("marker >= 0").groupBy("marker", "feature").count().collect()
     first, after, seen = np.zeros(3), np.zeros((3, 3)), np.zeros((3, FEATURES))
     for row in starts:
@@ -95,13 +114,13 @@ def _evidence(model, marker: int, feature: int, trust: float) -> np.ndarray:
     return seen + np.where(np.arange(3) == marker, np.log(trust), np.log((1 - trust) / 2))
 
 
-def _best_steps(model, rows: list[tuple], first: bool, trust: float) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Best log probability from each role before ``rows`` to each role at their end, and the way back."""
+def _best_steps(model, rows: list[tuple], trust: float) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Best log probability from each role before ``rows``, or START, to each role at their end, and the way back."""
     scores, back = None, []
     for marker, feature in rows:
         evidence = _evidence(model, marker, feature, trust)
         if scores is None:
-            scores = np.tile(model[0], (3, 1)) + evidence if first else model[1] + evidence
+            scores = np.vstack([model[1], model[0]]) + evidence
             continue
         steps = scores[:, :, None] + model[1]
         back.append(steps.argmax(axis=1))
@@ -129,32 +148,33 @@ def _framed(rows: Iterator[tuple], columns: list[str]) -> Iterator[pd.DataFrame]
 def recover_roles(messages: DataFrame, trust: float = 0.999) -> DataFrame:
     """``id``, ``turn``, ``part``, ``role`` and ``text`` of every speaker block in ``messages``.
 
-    ``messages`` has ``id`` (a string, never NULL), ``turn`` (from 0), ``role`` (a marker, or NULL) and ``text``.
-    Unknown role names count as no marker, NULL text as empty, NULL turns as turn 0; an empty
-    message is one empty block. Repeated rows stay, in the order of their text. ``trust`` is the
-    probability that a marker is right.
+    ``messages`` has ``id`` (a string; a message without one is a conversation of its own), ``turn``
+    (from 0), ``role`` (a marker, or NULL) and ``text``. Unknown role names count as no marker, NULL
+    text as empty, NULL turns as turn 0; an empty message is one empty block. Repeated rows stay, in
+    the order of their text. ``trust`` is the probability that a marker is right.
     """
-    cleaned = messages.select("id", F.greatest(F.coalesce("turn", F.lit(0)), F.lit(0)).cast("long").alias("turn"), "role", "text")
-    blocks = written(_blocks(cleaned), "blocks")
-    model = fit_model(blocks)
-    chunked = blocks.withColumn("chunk", F.floor(F.col("turn") / CHUNK))
-    order = ["id", "chunk", "turn", "part", "text"]
+    own = F.concat(F.lit("#"), F.monotonically_increasing_id().cast("string"))
+    cleaned = messages.select(F.coalesce(F.concat(F.lit("="), "id"), own).alias("id"),
+                              F.greatest(F.coalesce("turn", F.lit(0)), F.lit(0)).cast("long").alias("turn"), "role", "text")
+    blocks = written(_blocks(cleaned).withColumn("row", F.monotonically_increasing_id()), "blocks")
+    ordered = written(_in_order(blocks), "ordered-blocks")
+    model = fit_model(ordered)
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def chunks():
             for (id_, chunk), rows in _grouped(batches, 2):
-                scores, _ = _best_steps(model, [row[2:4] for row in rows], chunk == 0, trust)
+                scores, _ = _best_steps(model, [row[2:4] for row in rows], trust)
                 yield id_, chunk, scores.ravel()
         yield from _framed(chunks(), ["id", "chunk", "scores"])
 
     def connect(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def ends():
             for (id_,), rows in _grouped(batches, 1):
-                total, back = np.zeros(3), []
+                total, back = np.array([-np.inf, -np.inf, -np.inf, 0]), []
                 for _, _, scores in rows:
-                    steps = total[:, None] + np.reshape(scores, (3, 3))
+                    steps = total[:, None] + np.reshape(scores, (4, 3))
                     back.append(steps.argmax(axis=0).astype(np.int8))
-                    total = steps.max(axis=0)
+                    total = np.append(steps.max(axis=0), -np.inf)
                 last = int(total.argmax())
                 for (_, chunk, _), before in zip(reversed(rows), reversed(back)):
                     yield id_, chunk, int(before[last]), last
@@ -163,24 +183,25 @@ def recover_roles(messages: DataFrame, trust: float = 0.999) -> DataFrame:
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def roles():
-            for (id_, chunk), rows in _grouped(batches, 2):
-                before, state = rows[0][7], rows[0][8]
-                _, back = _best_steps(model, [row[2:4] for row in rows], chunk == 0, trust)
+            for _, rows in _grouped(batches, 2):
+                before, state = rows[0][5], rows[0][6]
+                _, back = _best_steps(model, [row[2:4] for row in rows], trust)
                 path = [state]
                 for step in reversed(back):
                     path.append(int(step[before, path[-1]]))
                 for row, role in zip(rows, reversed(path)):
-                    yield id_, row[4], row[5], ROLES[role], row[6]
-        yield from _framed(roles(), ["id", "turn", "part", "role", "text"])
+                    yield row[4], ROLES[role]
+        yield from _framed(roles(), ["row", "role"])
 
-    # Conversations start at chunk 0; one that has no messages there starts like a new one after any role.
-    matrices = (chunked.repartition("id", "chunk").sortWithinPartitions(*order).select("id", "chunk", "marker", "feature")
+    matrices = (ordered.repartition("chunk").sortWithinPartitions("at").select("id", "chunk", "marker", "feature")
                 .mapInPandas(summarise, "id string, chunk long, scores array<double>"))
     ends = (matrices.repartition("id").sortWithinPartitions("id", "chunk")
             .mapInPandas(connect, "id string, chunk long, before int, last int"))
-    return (chunked.join(written(ends, "chunk-ends"), ["id", "chunk"]).repartition("id", "chunk").sortWithinPartitions(*order)
-            .select("id", "chunk", "marker", "feature", "turn", "part", "text", "before", "last")
-            .mapInPandas(decode, "id string, turn long, part int, role string, text string"))
+    roles = (ordered.join(written(ends, "chunk-ends"), ["id", "chunk"]).repartition("chunk").sortWithinPartitions("at")
+             .select("id", "chunk", "marker", "feature", "row", "before", "last").mapInPandas(decode, "row long, role string"))
+    # The roles are small next to the texts: hashing them spares a sort of the texts.
+    given = F.when(F.col("id").startswith("="), F.expr("substring(id, 2)")).alias("id")
+    return blocks.join(written(roles, "roles").hint("shuffle_hash"), "row").select(given, "turn", "part", "role", "text")
 
 
 def rendered(role: str = "role", text: str = "text") -> Column:
@@ -191,5 +212,5 @@ def rendered(role: str = "role", text: str = "text") -> Column:
 def format_conversations(spark: SparkSession, root: str) -> DataFrame:
     """Every stored conversation as canonical turns, with the recovered roles."""
     stored = read_corpus_table(spark, root, "conversations")
-    found = recover_roles(stored.select(F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("id"), "turn", "role", "text"))
+    found = recover_roles(stored.select(F.col("conv_id").cast("string").alias("id"), "turn", "role", "text"))
     return found.select(F.expr("try_cast(id AS bigint)").alias("conv_id"), "turn", "part", "role", "text", rendered().alias("rendered"))

@@ -162,3 +162,14 @@ def test_speaker_lines_split_a_message(spark):
     rows = [("x", 0, None, "Human: hi\nBot: hello\nthere"), ("x", None, "user", None), ("x", 2, "ASSISTANT", "")]
     found = chat.recover_roles(spark.createDataFrame(rows, "id string, turn long, role string, text string"))
     assert {("user", "hi"), ("assistant", "hello\nthere"), ("assistant", "")} <= {(r.role, r.text) for r in found.collect()}
+
+
+def test_chunks_stay_small_and_messages_without_conversation_stay_apart(spark):
+    # Made-up turns: one conversation repeats a turn, other messages name no conversation.
+    rows = [("x", None, "user", "Why?")] * 1500 + [(None, 0, "assistant", "Because.")] * 3
+    messages = spark.createDataFrame(rows, "id string, turn long, role string, text string")
+    found = chat.recover_roles(messages).groupBy("id", "role").count().collect()
+    assert {tuple(r) for r in found} == {("x", "user", 1500), (None, "assistant", 3)}
+    blocks = chat._blocks(messages.where("id = 'x'")).withColumn("row", F.monotonically_increasing_id())
+    ordered = chat._in_order(blocks).collect()
+    assert sorted(r.at for r in ordered) == list(range(1500)) and len({r.chunk for r in ordered}) == 6
