@@ -14,11 +14,11 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cirrus.config import SCALED_COLUMNS, TEMPERATURE_HORIZONS, SplitConfig
+from cirrus.config import SCALED_COLUMNS, TASKS, TEMPERATURE_HORIZONS, SplitConfig
 from cirrus.functions.derived import calendar_columns, physical_columns
 from cirrus.operators import features as FE
 from cirrus.operators.asof import asof_provider_forecast
-from cirrus.operators.targets import build_targets, values_at_offsets
+from cirrus.operators.targets import build_targets, label_column, values_at_offsets, wide_targets
 from cirrus.operators.windows import at_offset, chunk_window, finish, halo_chunks
 
 KEY = ["location_id", "observation_time"]
@@ -83,6 +83,11 @@ def training_set(panel: DataFrame) -> DataFrame:
         "location_id", "observation_time", "task", "horizon_hours", "label", "split")
 
 
+def labelled_hours(panel: DataFrame) -> DataFrame:
+    """One row per station hour with its split and a label column per task and horizon."""
+    return with_split(wide_targets(panel), panel)
+
+
 FEATURE_NAMES: tuple[str, ...] = (
     "hour", "day", "weekday", "day_of_year", "week", "month", "season",
     "hour_sin", "hour_cos", "doy_sin", "doy_cos",
@@ -230,17 +235,21 @@ def assert_causal(features: DataFrame, issued_at: datetime = DEFAULT_ISSUED_AT)
 
 
 
-def dataset_manifest(training: DataFrame, feature_names: Sequence[str] = FEATURE_NAMES) -> DataFrame:
-    """Per split its rows, station hours and time bounds, with a content-derived dataset id.
+def dataset_manifest(hours: DataFrame, feature_names: Sequence[str] = FEATURE_NAMES) -> DataFrame:
+    """Per split its labelled rows, station hours and time bounds, with a content-derived dataset id.
 
-    The id hashes a canonical JSON of split bounds, counts, tasks and feature names (never row
-    values), built and hashed on the executors.
+    ``hours`` has one row per station hour, with its split and a label column per task and horizon, so
+    hours are counted without a row for each of their labels. The id hashes a canonical JSON of split
+    bounds, counts, tasks and feature names (never row values), built and hashed on the executors.
     """
-    per_split = training.groupBy("split").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct("location_id", "observation_time").alias("station_hours"),
+    pairs = [(t.name, label_column(t.name, h)) for t in TASKS for h in t.horizons]
+    n = sum(F.col(c).isNotNull().cast("long") for _, c in pairs)
+    labelled = hours.withColumn("_n", n).filter(F.col("_n") > 0)
+    any_label = {t.name: F.bool_or(F.coalesce(*[label_column(t.name, h) for h in t.horizons]).isNotNull()) for t in TASKS}
+    per_split = labelled.groupBy("split").agg(
+        F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("station_hours"),
         F.min("observation_time").alias("first_time"), F.max("observation_time").alias("last_time"))
-    tasks = training.agg(F.sort_array(F.collect_set("task")).alias("tasks"))
+    tasks = labelled.agg(F.sort_array(F.array_compact(F.array(*[F.when(found, F.lit(t)) for t, found in any_label.items()]))).alias("tasks"))
     summary = per_split.agg(F.sort_array(F.collect_list(F.struct(
         "split", "row_count", "station_hours",
         F.date_format("first_time", "yyyy-MM-dd'T'HH:mm:ss").alias("first_time"),

@@ -23,6 +23,11 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run's outputs, below the shared checkpoint folder."""
+    return scratch_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
 def panel(spark: SparkSession, root: str, provider: str = DEFAULT_PROVIDER) -> DataFrame:
     """The clean panel of one provider read from the stored observations."""
     return clean_panel(load(spark, root, "observations"), provider)
@@ -39,14 +44,6 @@ def shared_panel(spark: SparkSession, root: str, provider: str = DEFAULT_PROVIDE
     return panel(spark, root, provider).checkpoint()
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet below the shared checkpoint folder and read back, so that each later
-    reader takes only the columns it needs."""
-    path = scratch_path(df.sparkSession, "tables", f"{name}-{uuid.uuid4().hex[:12]}")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def _nan_null(c: str) -> str:
     return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
 

@@ -7,37 +7,28 @@ events) as append-only tables under an output folder.
 
 from __future__ import annotations
 
-import hashlib
-import uuid
+from collections.abc import Sequence
 from datetime import datetime, timezone
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from cirrus.config import CLASS_TASKS, REGRESSION_TASKS, AlertConfig, GateConfig
-from cirrus.functions.derived import add_hours
-from cirrus.operators import datasets as DS
+from cirrus.config import TASK_NAMES, AlertConfig
 from cirrus.operators import drift as D
 from cirrus.operators import lifecycle as L
-from cirrus.operators import metrics as M
 from cirrus.operators import models as MD
 from cirrus.operators import validation as V
 from cirrus.operators import verification as VF
-from cirrus.plans.common import load, stored
-from cirrus.plans.models import matrix_of
-from cirrus.session import checkpoint_dir, scratch_path
+from cirrus.plans.common import load, run_folder
+from cirrus.plans.training import matrix_of, promote_best, train
+from cirrus.session import checkpoint_dir
 from cirrus.sources import payloads as PL
 from cirrus.sources.sinks import append_absent, append_rows, read_if_exists
+from cirrus.sources.tables import stored
 
 DEFAULT_AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
-def _out_dir(spark: SparkSession, name: str) -> str:
-    return scratch_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
-
-
 def alert_candidates(drift: DataFrame, health: DataFrame, stale: DataFrame, model_versions: DataFrame,
                      as_of: datetime, alerts: AlertConfig = AlertConfig()) -> DataFrame:
     """Alert requests raised by one cycle: detected drift, stale stations and unhealthy models."""
@@ -72,7 +63,7 @@ def monitoring_cycle(spark: SparkSession, root: str, as_of: datetime = DEFAULT_A
     the stored request history and the alerts of earlier cycles in ``out_dir``. Returns this cycle's requests with an ``emitted`` flag; every
     intermediate result is appended under ``out_dir``.
     """
-    out = out_dir or _out_dir(spark, "monitoring")
+    out = out_dir or run_folder(spark, "monitoring")
     observations = load(spark, root, "observations")
     checkpoint_dir(spark)
     panel = V.clean_panel(observations).checkpoint()
@@ -107,141 +98,32 @@ def monitoring_cycle(spark: SparkSession, root: str, as_of: datetime = DEFAULT_A
     return result
 
 
-REGISTRY_SCHEMA = T.StructType([
-    T.StructField("version_id", T.StringType()), T.StructField("model_name", T.StringType()),
-    T.StructField("task", T.StringType()), T.StructField("horizon_hours", T.IntegerType()),
-    T.StructField("location_id", T.StringType()), T.StructField("stage", T.StringType()),
-    T.StructField("training_run_id", T.StringType()), T.StructField("artifact_path", T.StringType()),
-    T.StructField("created_at", T.TimestampType()),
-])
-
-
-def _version_id(run_id: str) -> str:
-    return "mv_" + hashlib.sha256(run_id.encode("utf-8")).hexdigest()[:16]
-
-
-def evaluation_rows(predictions: DataFrame, name_col: str = "model_version_id") -> DataFrame:
-    """Test predictions in the verified-row shape the metric operators read."""
-    return predictions.select(
-        F.col(name_col).alias("model_version_id"), "task", "horizon_hours", "location_id",
-        add_hours(F.col("observation_time"), F.col("horizon_hours")).alias("valid_time"),
-        F.col("observation_time").alias("issue_time"), F.col("forecast").alias("forecast_value"),
-        F.col("label").alias("actual_value"), (F.col("forecast") - F.col("label")).alias("error"))
-
-
-def test_metrics(reg: DataFrame | None, rain: DataFrame | None, klass: DataFrame | None, panel: DataFrame) -> DataFrame:
-    """Metric maps per fitted model on the test split (keys depend on the task kind)."""
-    frames = []
-    if reg is not None:
-        rows = evaluation_rows(reg.withColumnRenamed("prediction", "forecast"))
-        rm = M.regression_metrics(rows).join(M.mase(rows).select(*M.GROUP, "mase"), M.GROUP, "left") \
-            .join(M.skill_score(rows, panel).select(*M.GROUP, F.col("skill").alias("skill_vs_persistence")),
-                  M.GROUP, "left")
-        frames.append(rm.select(*M.GROUP, F.create_map(
-            F.lit("mae"), "mae", F.lit("rmse"), "rmse", F.lit("r2"), "r2", F.lit("mase"), "mase",
-            F.lit("skill_vs_persistence"), "skill_vs_persistence").alias("metrics")))
-    if rain is not None:
-        rows = evaluation_rows(rain.withColumnRenamed("probability", "forecast"))
-        # Flags were set with each model's own threshold.
-        flags = evaluation_rows(rain.withColumn("forecast", F.col("predicted").cast("double")))
-        bm = M.binary_metrics(flags).join(M.pr_auc(rows).select(*M.GROUP, "pr_auc"), M.GROUP, "left") \
-            .join(M.roc_auc(rows).select(*M.GROUP, "auc"), M.GROUP, "left") \
-            .join(M.probability_scores(rows).select(*M.GROUP, "brier"), M.GROUP, "left")
-        frames.append(bm.select(*M.GROUP, F.create_map(
-            F.lit("accuracy"), "accuracy", F.lit("f1"), "f1", F.lit("pr_auc"), "pr_auc", F.lit("roc_auc"), "auc",
-            F.lit("brier"), "brier").alias("metrics")))
-    if klass is not None:
-        rows = evaluation_rows(klass.withColumnRenamed("predicted_index", "forecast"))
-        mf = M.macro_f1(rows)
-        frames.append(mf.select(*M.GROUP, F.create_map(F.lit("accuracy"), "accuracy", F.lit("macro_f1"),
-                                                       "macro_f1").alias("metrics")))
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
-def train_and_register(spark: SparkSession, root: str, out_dir: str, tasks: list[str] | None = None,
-                       extra_observations: DataFrame | None = None, gate: GateConfig = GateConfig(),
-                       created_at: datetime | None = None, extra_forecasts: DataFrame | None = None) -> DataFrame:
-    """Fit every labelled (task, horizon) of ``tasks`` with every family, evaluate on the test split,
-    save models with their feature list, scaler and threshold, register versions and training
-    runs, and promote the best passing version per key. Returns the registered versions."""
+def train_and_register(spark: SparkSession, root: str, out_dir: str, tasks: Sequence[str] | None = None,
+                       extra_observations: DataFrame | None = None, created_at: datetime | None = None,
+                       extra_forecasts: DataFrame | None = None, families: Sequence[str] = MD.FAMILIES) -> DataFrame:
+    """Fit every labelled (task, horizon) of ``tasks`` with every family, evaluate on the test split, save
+    and register the models, and make the best passing version per key champion in place of the one
+    before. Returns the registered versions."""
     checkpoint_dir(spark)
-    stamp = created_at or datetime.now(timezone.utc)
     observations = load(spark, root, "observations")
     if extra_observations is not None:
         observations = observations.unionByName(extra_observations, allowMissingColumns=True)
     panel = V.clean_panel(observations).checkpoint()
     stats, matrix = matrix_of(spark, root, panel, extra_forecasts)
-    stats_rows = [r.asDict() for r in stats.collect()]
-    wanted = set(tasks) if tasks else None
-
-    def keep(names):
-        return [t for t in names if wanted is None or t in wanted]
-
-    reg_pairs = MD.label_pairs(matrix, keep(REGRESSION_TASKS))
-    rain_pairs = MD.label_pairs(matrix, keep(["rain_occurrence"]))
-    class_pairs = MD.label_pairs(matrix, keep(list(CLASS_TASKS)))
-    fitted = MD.fit_regressions(matrix, reg_pairs, MD.regression_families())
-    fitted_rain = MD.fit_rain(matrix, [h for _, h in rain_pairs], MD.binary_families())
-    fitted_class = MD.fit_multiclass(matrix, class_pairs, MD.multiclass_families())
-    everything = [*fitted, *fitted_rain, *fitted_class]
-    run_ids = {(f.task, f.horizon, f.family): "run_" + hashlib.sha256(
-        f"{f.task}:{f.horizon}:{f.family}:{stamp.isoformat()}".encode()).hexdigest()[:16] for f in everything}
-    if not everything:
-        return spark.createDataFrame([], REGISTRY_SCHEMA)
-    # One row per fitted model.
-    ids = F.broadcast(spark.createDataFrame([(*k, _version_id(v)) for k, v in run_ids.items()],
-                                            "task string, horizon_hours int, model_name string, model_version_id string"))
-
-    def scored(frames: list[DataFrame], name: str) -> DataFrame | None:
-        """Predictions with their version ids, stored because several metrics read them."""
-        if not frames:
-            return None
-        rows = reduce(lambda a, b: a.unionByName(b), frames)
-        return stored(rows.join(ids, ["task", "horizon_hours", "model_name"]), name)
-
-    reg = scored([MD.predict_regressions(fitted, matrix)] if fitted else [], "regression-tests")
-    rain = scored([MD.predict_rain(f, MD.pair_rows(matrix, f.task, f.horizon, "test")).withColumn("task", F.lit(f.task))
-                   for f in fitted_rain], "rain-tests")
-    klass = scored([MD.predict_class(f, MD.pair_rows(matrix, f.task, f.horizon, "test"), keep=["actual"])
-                    .withColumnRenamed("label", "class_label").withColumnRenamed("actual", "label")
-                    for f in fitted_class], "class-tests")
-    metrics = test_metrics(reg, rain, klass, panel)
-    paths = MD.run_parallel([lambda f=f: MD.save_fitted(f, out_dir, MD.MODEL_FEATURES, stats_rows) for f in everything])
-    rows = [(_version_id(run_ids[(f.task, f.horizon, f.family)]), f.family, f.task, int(f.horizon), None,
-             "Candidate", run_ids[(f.task, f.horizon, f.family)], path, stamp) for f, path in zip(everything, paths)]
-    versions = spark.createDataFrame(rows, REGISTRY_SCHEMA).join(
-        metrics.select(F.col("model_version_id").alias("version_id"), "metrics"), "version_id", "left") \
-        .withColumn("metrics", F.coalesce(F.col("metrics"), F.create_map().cast("map<string,double>")))
-    versions = versions.select(*[f.name for f in REGISTRY_SCHEMA.fields if f.name != "created_at"], "metrics",
-                               "created_at")
-    append_rows(versions, f"{out_dir}/model_versions")
-    runs = versions.select(F.col("training_run_id").alias("run_id"), "model_name", "task", "horizon_hours",
-                           F.lit(stamp.isoformat()).alias("dataset_version_id"),
-                           F.lit(DS.feature_version_id()).alias("feature_version_id"),
-                           F.create_map().cast("map<string,string>").alias("hyperparameters"), "metrics",
-                           F.lit(42).alias("seed"), F.lit(None).cast("double").alias("duration_seconds"),
-                           F.lit(None).cast("string").alias("git_commit"), "created_at")
-    append_rows(runs, f"{out_dir}/training_runs")
-    stored_versions = spark.read.parquet(f"{out_dir}/model_versions")
-    board = L.leaderboard(stored_versions).select("version_id", "board_rank")
-    passing = L.quality_gate(stored_versions, gate).select("version_id", "passes")
-    ranked = stored_versions.join(board, "version_id").join(passing, "version_id")
-    best = ranked.filter("passes").groupBy("task", "horizon_hours").agg(
-        F.min_by("version_id", F.struct("board_rank", "version_id")).alias("version_id"))
-    events = best.select(F.col("version_id").alias("model_version_id"), "task", "horizon_hours",
-                         F.lit(None).cast("string").alias("location_id"), F.lit("promote").alias("action"),
-                         F.lit("training").alias("actor"), F.lit(stamp).cast("timestamp").alias("created_at"))
-    append_rows(events, f"{out_dir}/deployments")
-    state = L.registry_state(stored_versions, spark.read.parquet(f"{out_dir}/deployments")
-                             .withColumn("deployment_id", F.monotonically_increasing_id()))
-    return ranked.join(state.select("version_id", F.col("stage").alias("current_stage")), "version_id") \
-        .select("version_id", "model_name", "task", "horizon_hours", "metrics", "board_rank", "passes",
-                "current_stage", "artifact_path")
+    wanted = [t for t in TASK_NAMES if tasks is None or t in tasks]
+    quantile_pairs = [p for p in MD.QUANTILE_PAIRS if p[0] in wanted] if "quantile_boosted" in families else []
+    new, _ = train(spark, matrix, stats, panel, out_dir, wanted, [f for f in families if f != "quantile_boosted"], quantile_pairs, created_at)
+    versions, events = promote_best(spark, root, out_dir, created_at)
+    board = L.leaderboard(versions).select("version_id", "board_rank")
+    passing = L.quality_gate(versions).select("version_id", "passes")
+    state = L.registry_state(versions, events).select("version_id", F.col("stage").alias("current_stage"))
+    return new.join(board, "version_id").join(passing, "version_id").join(state, "version_id").select(
+        "version_id", "model_name", "task", "horizon_hours", "metrics", "board_rank", "passes", "current_stage", "artifact_path")
 
 
 def full_training(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Ingest the landed archive and forecast payloads, then train, evaluate, gate and register every model."""
-    out = out_dir or _out_dir(spark, "training")
+    out = out_dir or run_folder(spark, "training")
     payloads = load(spark, root, "payloads")
     landed = PL.ingest_archive_payloads(payloads, load(spark, root, "observations")) \
         .withColumn("ingestion_time", F.current_timestamp())
@@ -252,7 +134,7 @@ def full_training(spark: SparkSession, root: str, out_dir: str | None = None) ->
 
 def retrain(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, out_dir: str | None = None) -> DataFrame:
     """Retrain only the tasks that the retraining decision flags, and report why."""
-    out = out_dir or _out_dir(spark, "retraining")
+    out = out_dir or run_folder(spark, "retraining")
     checkpoint_dir(spark)
     panel = V.clean_panel(load(spark, root, "observations")).checkpoint()
     versions = load(spark, root, "model_versions")

@@ -3,9 +3,6 @@ with reference SQL for DuckDB."""
 
 from __future__ import annotations
 
-import json
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +11,10 @@ from cirrus.operators import asof as AS
 from cirrus.operators import datasets as DS
 from cirrus.operators import features as FE
 from cirrus.operators import targets as TG
-from cirrus.plans.common import PANEL_CTES_SQL, load, panel, shared_panel
+from cirrus.plans.common import PANEL_CTES_SQL, load, panel, run_folder, shared_panel
 from cirrus.plans.features import BUILD_TARGETS_SQL
+from cirrus.sources.sinks import append_rows
+from cirrus.sources.tables import stored
 
 
 def split_of(spark: SparkSession, root: str) -> DataFrame:
@@ -40,15 +39,26 @@ def expanding_folds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_training_set(spark: SparkSession, root: str) -> DataFrame:
-    """Every labelled station hour, task and horizon with its split: the one dataset all fits read."""
-    p = shared_panel(spark, root)
-    return DS.training_set(p)
+    """Every labelled station hour, task and horizon with its split, written once for all fits together with its manifest."""
+    out = run_folder(spark, "training-set")
+    publish_training_set(spark, root, out)
+    return spark.read.parquet(f"{out}/training_set").select("location_id", "observation_time", "task", "horizon_hours", "label", "split")
 
 
 def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
-    """Rows, station hours and time bounds per split with a content-derived dataset id."""
-    p = shared_panel(spark, root)
-    return DS.dataset_manifest(DS.training_set(p))
+    """Rows, station hours and time bounds per split with a content-derived dataset id, also stored as JSON."""
+    manifest = DS.dataset_manifest(DS.labelled_hours(shared_panel(spark, root)))
+    return write_manifest(manifest, run_folder(spark, "manifest"))
+
+
+def write_manifest(manifest: DataFrame, out_dir: str) -> DataFrame:
+    """Store the manifest with the feature list as one JSON document below ``out_dir``; return its rows."""
+    manifest = stored(manifest, "manifest")
+    splits = F.sort_array(F.collect_list(F.struct("split", "row_count", "station_hours", "first_time", "last_time")))
+    document = manifest.agg(F.first("dataset_version_id").alias("dataset_version_id"), splits.alias("splits")).withColumns({
+        "feature_version_id": F.lit(DS.feature_version_id()), "features": F.array(*[F.lit(n) for n in DS.FEATURE_NAMES])})
+    document.coalesce(1).write.mode("overwrite").json(f"{out_dir}/manifest")
+    return manifest
 
 
 def publish_training_set(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
@@ -57,25 +67,9 @@ def publish_training_set(spark: SparkSession, root: str, out_dir: str) -> DataFr
     Returns the manifest rows.
     """
     p = shared_panel(spark, root)
-    training = DS.training_set(p)
-    path = os.path.join(out_dir, "training_set")
-    training.repartition("split", "task", "location_id").sortWithinPartitions("split", "task", "horizon_hours") \
-        .write.mode("overwrite").option("maxRecordsPerFile", 5_000_000).partitionBy("split").parquet(path)
-    stored = spark.read.parquet(path)
-    manifest = DS.dataset_manifest(stored)
-    rows = [r.asDict() for r in manifest.collect()]
-    doc = {
-        "dataset_version_id": rows[0]["dataset_version_id"] if rows else None,
-        "feature_version_id": DS.feature_version_id(),
-        "features": list(DS.FEATURE_NAMES),
-        "tasks": sorted(r["task"] for r in stored.select("task").distinct().collect()),
-        "splits": sorted(({k: (v.isoformat() if hasattr(v, "isoformat") else v) for k, v in r.items()}
-                          for r in rows), key=lambda r: r["split"]),
-    }
-    os.makedirs(out_dir, exist_ok=True)
-    with open(os.path.join(out_dir, "manifest.json"), "w", encoding="utf-8") as fh:
-        json.dump(doc, fh, indent=2, sort_keys=True)
-    return manifest
+    DS.training_set(p).repartition("split", "task", "location_id").sortWithinPartitions("split", "task", "horizon_hours") \
+        .write.mode("overwrite").option("maxRecordsPerFile", 5_000_000).partitionBy("split").parquet(f"{out_dir}/training_set")
+    return write_manifest(DS.dataset_manifest(DS.labelled_hours(p)), out_dir)
 
 
 def standardize(spark: SparkSession, root: str) -> DataFrame:
@@ -152,8 +146,10 @@ def baseline_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def baseline_scoreboard(spark: SparkSession, root: str) -> DataFrame:
-    """Validation MAE and RMSE of the four temperature baselines per horizon."""
-    rows = baseline_predictions(spark, root).filter(F.col("label").isNotNull() & F.col("forecast").isNotNull())
+    """Validation MAE and RMSE of the four temperature baselines per horizon; their forecasts are stored first."""
+    path = f"{run_folder(spark, 'baselines')}/predictions"
+    append_rows(baseline_predictions(spark, root), path)
+    rows = spark.read.parquet(path).filter(F.col("label").isNotNull() & F.col("forecast").isNotNull())
     err = F.col("forecast") - F.col("label")
     return rows.groupBy("baseline", "horizon_hours").agg(
         F.count(F.lit(1)).alias("n"), F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse"))

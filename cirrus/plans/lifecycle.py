@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cirrus.operators import drift as D
 from cirrus.operators import lifecycle as L
 from cirrus.operators import verification as VF
-from cirrus.plans.common import load, shared_panel
+from cirrus.plans.common import load, run_folder, shared_panel
+from cirrus.plans.training import register_events, with_run
 from cirrus.plans.verification import verified
 
 
@@ -26,10 +27,15 @@ def registry_state(spark: SparkSession, root: str) -> DataFrame:
     return L.registry_state(load(spark, root, "model_versions"), load(spark, root, "deployments"))
 
 
-def select_champions(spark: SparkSession, root: str) -> DataFrame:
-    """Promote and retire events that make the best passing new version champion."""
-    return L.select_champions(load(spark, root, "model_versions"), load(spark, root, "training_runs"),
-                              load(spark, root, "deployments"))
+def select_champions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Promote and retire events that make the best passing new version champion, appended to the deployment log.
+
+    A rerun with the same ``out_dir`` finds the champions in place and adds nothing.
+    """
+    out = out_dir or run_folder(spark, "promotion")
+    known = with_run(load(spark, root, "deployments"), out, "deployments")
+    events = L.select_champions(load(spark, root, "model_versions"), load(spark, root, "training_runs"), known)
+    return register_events(events, out, known).select("model_version_id", "task", "horizon_hours", "action")
 
 
 def model_health(spark: SparkSession, root: str) -> DataFrame:

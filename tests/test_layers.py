@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 import tempfile
 
@@ -33,8 +32,7 @@ def test_training_set_manifest_is_stable(spark, root_small):
     m2 = datasets.publish_training_set(spark, root_small, second)
     ids = {r["dataset_version_id"] for r in m1.collect()} | {r["dataset_version_id"] for r in m2.collect()}
     assert len(ids) == 1 and next(iter(ids)).startswith("ds_") and len(next(iter(ids))) == 19
-    with open(os.path.join(first, "manifest.json"), encoding="utf-8") as fh:
-        doc = json.load(fh)
+    doc = spark.read.json(os.path.join(first, "manifest")).first()
     assert doc["feature_version_id"].startswith("feat_") and {s["split"] for s in doc["splits"]} <= {
         "train", "validation", "test"}
     stored = spark.read.parquet(os.path.join(first, "training_set"))

@@ -3,30 +3,42 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from cirrus.operators import datasets as DS
-from cirrus.operators import models as MD
+from cirrus.operators import lifecycle as L
 from cirrus.plans import cycles, serving
 from cirrus.plans.common import load
+from cirrus.plans.training import with_run
 
 
-def test_registered_models_are_measured_and_score(spark, root_small, tmp_path, monkeypatch):
-    # One quick family of each kind is enough for the flow.
-    for name in ("regression_families", "binary_families", "multiclass_families"):
-        families = [f for f in getattr(MD, name)() if f.name in ("ridge", "logistic")]
-        monkeypatch.setattr(MD, name, lambda families=families: families)
+def test_registered_models_are_measured_and_score(spark, root_small, tmp_path):
     out = tmp_path.as_uri()
-    tasks = ["surface_pressure", "rain_occurrence", "weather_condition"]
-    registered = cycles.train_and_register(
-        spark, root_small, out, tasks=tasks, extra_observations=load(spark, root_small, "archive_observations")).collect()
-    keys = {"surface_pressure": "mae", "rain_occurrence": "f1", "weather_condition": "macro_f1"}
-    assert {r["task"] for r in registered} == set(tasks)
+    keys = {"surface_pressure": "mae", "rain_occurrence": "f1", "weather_condition": "macro_f1", "temperature": "mae",
+            "temperature_quantile": "coverage_10_90"}
+    archive = load(spark, root_small, "archive_observations")
+
+    def train():
+        # The quick family of each kind, and the quantile models.
+        return cycles.train_and_register(spark, root_small, out, tasks=[t for t in keys if "quantile" not in t], extra_observations=archive,
+                                         families=("ridge", "logistic", "quantile_boosted")).collect()
+
+    registered = train()
+    assert {r["task"] for r in registered} == set(keys)
     assert all(r["metrics"].get(keys[r["task"]]) is not None for r in registered)
-    deployments = spark.read.parquet(f"{out}/deployments").withColumn("deployment_id", F.monotonically_increasing_id())
-    scores = serving.score_batch(spark, root_small, spark.read.parquet(f"{out}/model_versions"), deployments)
-    champions = {r["version_id"] for r in registered if r["current_stage"] == "Champion"}
-    assert champions and {r[0] for r in scores.select("model_version_id").distinct().collect()} == champions
+    assert {r["task"] for r in registered if r["current_stage"] == "Champion"} >= {"surface_pressure", "temperature_quantile"}
+    runs = spark.read.parquet(f"{out}/training_runs")
+    assert {r[0][:3] for r in runs.select("dataset_version_id").distinct().collect()} == {"ds_"}
+
+    versions, events = (with_run(load(spark, root_small, name), out, name) for name in ("model_versions", "deployments"))
+    scores = serving.score_batch(spark, root_small, versions, events, out)
+    ranges = scores.filter("task = 'temperature_quantile'")
+    assert ranges.count() and ranges.filter("p10 <= p50 AND p50 <= p90").count() == ranges.count()
+    assert spark.read.parquet(f"{out}/predictions").count() == scores.count()
+    state = L.registry_state(versions, events).filter("stage = 'Champion'")
+    # Champions of the stored registry were retired where a better version came.
+    assert state.groupBy("task", "horizon_hours").count().filter("count > 1").join(
+        spark.createDataFrame([(r["task"], r["horizon_hours"]) for r in registered if r["current_stage"] == "Champion"],
+                              "task string, horizon_hours int"), ["task", "horizon_hours"]).count() == 0
 
 
 def test_landed_forecasts_reach_the_features(spark, root_medium, tmp_path, monkeypatch):
