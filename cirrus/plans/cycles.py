@@ -20,7 +20,8 @@ from cirrus.operators import models as MD
 from cirrus.operators import validation as V
 from cirrus.operators import verification as VF
 from cirrus.plans.common import load, run_folder
-from cirrus.plans.training import matrix_of, promote_best, train
+from cirrus.plans.serving import champions_of, latest_feature_rows, score_champions, store_predictions
+from cirrus.plans.training import matrix_of, promote_best, train, with_run
 from cirrus.session import checkpoint_dir
 from cirrus.sources import payloads as PL
 from cirrus.sources.sinks import append_absent, append_rows, read_if_exists
@@ -153,3 +154,32 @@ def retrain(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, out
         "task", "reason", F.coalesce(F.col("models_trained"), F.lit(0)).cast("long").alias("models_trained"),
         "promoted_version")
 
+
+def forecast_cycle(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """One production run: ingest what the landed payloads add, rebuild the clean panel over old and new
+    rows, and apply every champion to the newest hour of every station.
+
+    New observations and forecasts, rejected payloads with their reason, and the predictions are
+    appended to tables below ``out_dir``. A rerun with the same folder adds no observation, forecast or
+    rejected payload and returns the same forecasts.
+    """
+    out = out_dir or run_folder(spark, "forecast-cycle")
+    checkpoint_dir(spark)
+    payloads = load(spark, root, "payloads")
+
+    def current(name: str) -> DataFrame:
+        return with_run(load(spark, root, name), out, name)
+
+    observed = PL.ingest_archive_payloads(payloads, current("observations")).withColumn("ingestion_time", F.current_timestamp())
+    append_absent(spark, observed.select(*current("observations").columns), f"{out}/observations", ["location_id", "provider", "observation_time"])
+    fetched = PL.with_fetch_time(PL.ingest_forecast_payloads(payloads, current("forecasts")), payloads)
+    append_absent(spark, fetched.select(*current("forecasts").columns), f"{out}/forecasts",
+                  ["location_id", "provider", "issue_time", "valid_time", "request_id"])
+    append_absent(spark, PL.rejected_payloads(PL.parse_hourly_blocks(payloads)), f"{out}/rejected_payloads", ["payload_id"])
+
+    panel = V.clean_panel(current("observations")).checkpoint()
+    champions = champions_of(load(spark, root, "model_versions"), load(spark, root, "deployments"))
+    latest = latest_feature_rows(spark, root, panel, current("forecasts"))
+    scores = store_predictions(score_champions(champions, latest, current("forecasts")), f"{out}/predictions")
+    return scores.select("location_id", "champion_version_id", "task", "horizon_hours", "issue_time", "valid_time", "model_version_id",
+                         "prediction", "probability", "label", "p10", "p50", "p90")

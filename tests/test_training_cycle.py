@@ -6,7 +6,8 @@ import pytest
 
 from cirrus.operators import datasets as DS
 from cirrus.operators import lifecycle as L
-from cirrus.plans import cycles, serving
+from cirrus.operators import validation as V
+from cirrus.plans import cycles, lifecycle, serving
 from cirrus.plans.common import load
 from cirrus.plans.training import with_run
 
@@ -55,3 +56,26 @@ def test_landed_forecasts_reach_the_features(spark, root_medium, tmp_path, monke
     landed = load(spark, root_medium, "payloads").where("kind = 'forecast'").select("request_id").distinct()
     new = seen.value.args[0].join(load(spark, root_medium, "forecasts").select(*run), run, "left_anti")
     assert new.join(landed, "request_id", "left_semi").count() > 0
+
+
+def test_a_second_forecast_cycle_adds_nothing(spark, root_medium, tmp_path):
+    out = tmp_path.as_uri()
+    tables = ("observations", "forecasts", "rejected_payloads")
+
+    def run():
+        rows = sorted(map(repr, cycles.forecast_cycle(spark, root_medium, out).collect()))
+        return rows, [spark.read.parquet(f"{out}/{name}").count() for name in tables]
+
+    forecasts, added = run()
+    assert forecasts and all(added)
+    assert run() == (forecasts, added)
+    champions = serving.champions_of(load(spark, root_medium, "model_versions"), load(spark, root_medium, "deployments")).count()
+    stations = V.clean_panel(with_run(load(spark, root_medium, "observations"), out, "observations")).select("location_id").distinct().count()
+    assert len(forecasts) == champions * stations
+
+
+def test_promotion_is_done_once(spark, root_medium, tmp_path):
+    first = lifecycle.select_champions(spark, root_medium, tmp_path.as_uri()).collect()
+    assert first and lifecycle.select_champions(spark, root_medium, tmp_path.as_uri()).count() == 0
+    log = spark.read.parquet(f"{tmp_path.as_uri()}/deployments")
+    assert log.count() == len(first) == log.select("deployment_id").distinct().count()
