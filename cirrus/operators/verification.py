@@ -46,6 +46,18 @@ def attach_actuals(rows: DataFrame, panel: DataFrame, at: str = "valid_time", ou
     return picked.withColumn(out, value).drop("_raw")
 
 
+def forecast_value() -> Column:
+    """What a prediction is judged by: the probability for rain occurrence, else the predicted value."""
+    return F.when(F.col("task") == "rain_occurrence", F.col("probability")).otherwise(F.col("prediction"))
+
+
+def forecast_error() -> Column:
+    """Forecast minus actual value; for class tasks 0 for the right class and 1 for a wrong one."""
+    wrong = F.when(F.col("forecast_value").isNotNull(),
+                   F.when(F.col("forecast_value") == F.col("actual_value"), F.lit(0.0)).otherwise(F.lit(1.0)))
+    return F.when(F.col("task").isin(*CLASS_TASKS), wrong).otherwise(F.col("forecast_value") - F.col("actual_value"))
+
+
 def verify_forecasts(predictions: DataFrame, panel: DataFrame, verified: DataFrame | None = None) -> DataFrame:
     """Verify each (model, task, station, valid hour) once against the observation at that hour."""
     known = predictions.filter(F.col("task").isin(*TASK_NAMES) & F.col("prediction").isNotNull())
@@ -53,18 +65,12 @@ def verify_forecasts(predictions: DataFrame, panel: DataFrame, verified: DataFra
         *VERIFY_KEY, "issue_time", "horizon_hours", "prediction", "probability", "created_at", "prediction_id"))
     if verified is not None:
         newest = newest.join(verified.select(*VERIFY_KEY), VERIFY_KEY, "left_anti")
-    forecast = F.when(F.col("task") == "rain_occurrence", F.col("probability")).otherwise(F.col("prediction"))
-    rows = newest.withColumn("forecast_value", forecast)
+    rows = newest.withColumn("forecast_value", forecast_value())
     joined = attach_actuals(rows, panel).filter(F.col("actual_value").isNotNull())
-    diff = F.col("forecast_value") - F.col("actual_value")
-    error = F.when(F.col("task").isin(*CLASS_TASKS),
-                   F.when(F.col("forecast_value").isNull(), F.lit(None).cast("double"))
-                   .when(F.col("forecast_value") == F.col("actual_value"), F.lit(0.0)).otherwise(F.lit(1.0))
-                   ).otherwise(diff)
     return joined.select(
         *VERIFY_KEY, "issue_time", "horizon_hours",
         hours_between(F.col("valid_time"), F.col("issue_time")).alias("lead_time_hours"),
-        "forecast_value", "actual_value", error.alias("error"))
+        "forecast_value", "actual_value", forecast_error().alias("error"))
 
 
 def quantile_rows(predictions: DataFrame, panel: DataFrame) -> DataFrame:
