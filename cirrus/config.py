@@ -181,6 +181,8 @@ class SplitConfig:
 @dataclass(frozen=True)
 class AlertConfig:
     cooldown_minutes: int = 30
+    # Longest part of a burst of alert requests that one task takes, in cooldowns.
+    chunk_cooldowns: int = 48
     confirm_drift_events: int = 2
     retrain_interval_seconds: int = 86_400
     stale_hours: int = 24

@@ -2,14 +2,14 @@
 
 The registry is an append-only event log; the current stage of a version is derived by
 replaying it. Alert cooldowns depend on the last *emitted* alert, which no window function
-can express, so the fold runs in pandas over sorted partitions of (type, scope, burst): a
+can express, so the fold runs in pandas over sorted partitions of (type, scope, burst, chunk): a
 burst ends at a gap of at least one cooldown, after which the next request is always emitted,
-so bursts are independent and a busy scope is split across many tasks.
+so bursts are independent, and long bursts are cut into chunks that tasks share.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cirrus.config import CLASS_TASKS, AlertConfig, GateConfig
+from cirrus.operators.cooldown import BURST, chunk_entries
 from cirrus.operators.windows import prefix_max
 
 DEFAULT_AS_OF = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -201,23 +202,20 @@ ALERT_SCHEMA = T.StructType([
 ])
 
 
-def _cooldown_partitions(cooldown: timedelta):
-    """Greedy cooldown over a partition sorted by (type, scope, burst, time, id).
+def _cooldown_partitions(cooldown: int):
+    """Greedy cooldown over a partition sorted by (type, scope, burst, chunk, time, id).
 
-    One Python call per partition (not per group); a burst may span Arrow batches, so the
+    One Python call per partition (not per group); a chunk may span Arrow batches, so the
     current key and its last emitted time carry over from batch to batch.
     """
-    step = pd.Timedelta(cooldown)
-
     def run(batches):
-        key, last = None, None
+        key, last = None, 0
         for pdf in batches:
             keep = []
-            for k1, k2, b, t in zip(pdf["alert_type"], pdf["scope"], pdf["_burst"], pdf["requested_at"]):
-                k = (k1, k2, b)
+            for *k, before, t in zip(*[pdf[c] for c in (*BURST, "_chunk", "_before", "_at")]):
                 if k != key:
-                    key, last = k, None
-                ok = last is None or t - last >= step
+                    key, last = k, before
+                ok = t - last >= cooldown
                 keep.append(ok)
                 if ok:
                     last = t
@@ -230,19 +228,26 @@ def raise_alerts(requests: DataFrame, alerts: AlertConfig = AlertConfig()) -> Da
     """Requests that survive the cooldown, with status 'open'.
 
     A burst of one (type, scope) ends at a gap of at least one cooldown; the next request is
-    then always emitted, so bursts are independent. Rows are hash-partitioned by burst, sorted
-    inside each partition, and folded by one pandas call per partition.
+    then always emitted, so bursts are independent. Long bursts are cut into chunks that know the
+    last emission before them. Rows are hash-partitioned by burst and chunk, sorted inside each
+    partition, and folded by one pandas call per partition.
     """
-    cooldown = timedelta(minutes=alerts.cooldown_minutes)
+    cooldown = alerts.cooldown_minutes * 60_000_000
     keys = ["alert_type", "scope"]
     rows = requests.select(*ALERT_FIELDS)
     with_prev = prefix_max(rows, keys, "requested_at", F.col("requested_at"), "_prev")
     gap = F.unix_micros("requested_at") - F.unix_micros("_prev")
-    starts = with_prev.withColumn("_start", F.when(F.col("_prev").isNull() | (gap >= cooldown.total_seconds() * 1e6),
-                                                   F.col("requested_at")))
+    starts = with_prev.withColumn("_start", F.when(F.col("_prev").isNull() | (gap >= cooldown), F.col("requested_at")))
     bursts = prefix_max(starts, keys, "requested_at", F.col("_start"), "_burst", inclusive=True)
-    ordered = bursts.select(*ALERT_FIELDS, "_burst").repartition(*keys, "_burst") \
-        .sortWithinPartitions(*keys, "_burst", "requested_at", "request_id")
+    since_start = F.unix_micros("requested_at") - F.unix_micros("_burst")
+    chunks = bursts.select(*ALERT_FIELDS, "_burst", F.unix_micros("requested_at").alias("_at"),
+                           F.floor(since_start / (cooldown * alerts.chunk_cooldowns)).alias("_chunk"))
+    entries = chunk_entries(chunks, cooldown).withColumnsRenamed({c: f"{c}_" for c in (*BURST, "_chunk")})
+    same = [F.col(c).eqNullSafe(F.col(f"{c}_")) for c in (*BURST, "_chunk")]
+    # The first chunk of a burst has no emission within a cooldown before it.
+    ordered = chunks.join(entries, same, "left").select(
+        *ALERT_FIELDS, "_burst", "_chunk", "_at", F.coalesce("_before", F.unix_micros("_burst") - cooldown).alias("_before")) \
+        .repartition(*BURST, "_chunk").sortWithinPartitions(*BURST, "_chunk", "_at", "request_id")
     emitted = ordered.mapInPandas(_cooldown_partitions(cooldown), ALERT_SCHEMA)
     return emitted.withColumn("status", F.lit("open"))
 
