@@ -30,7 +30,12 @@ def publish_silver(spark: SparkSession, root: str, out_dir: str, provider: str =
     In strict mode the job fails before writing the panel when any station has an issue.
     Returns the written panel read back from storage.
     """
-    observations = load(spark, root, "observations")
+    return publish_rows(spark, load(spark, root, "observations"), out_dir, provider, strict)
+
+
+def publish_rows(spark: SparkSession, observations: DataFrame, out_dir: str, provider: str = DEFAULT_PROVIDER,
+                 strict: bool = False) -> DataFrame:
+    """``publish_silver`` for given observation rows."""
     report = V.validation_report(observations, provider)
     report_path = os.path.join(out_dir, "validation_report")
     report.write.mode("overwrite").parquet(report_path)
@@ -39,14 +44,15 @@ def publish_silver(spark: SparkSession, root: str, out_dir: str, provider: str =
         failing = report.filter(~F.col("passed")).limit(1).count()
         if failing:
             raise ValidationFailed("validation found issues; see the validation report")
-    V.quarantine(observations, provider).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    removed = V.quarantine(observations, provider).withColumn("day", F.to_date("observation_time"))
+    removed.write.mode("overwrite").partitionBy("day").parquet(os.path.join(out_dir, "quarantine"))
     silver = V.clean_panel(observations, provider).withColumn("day", F.to_date("observation_time"))
     panel_path = os.path.join(out_dir, "panel")
     # Spread each day over many writers (by station), sorted so files prune well by station and time.
     (silver.repartition("day", "location_id").sortWithinPartitions("day", "location_id", "observation_time")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", 5_000_000)
      .partitionBy("day").parquet(panel_path))
-    return spark.read.parquet(panel_path)
+    return spark.read.schema(silver.schema).parquet(panel_path)
 
 
 def silver_days(spark: SparkSession, root: str) -> DataFrame:
