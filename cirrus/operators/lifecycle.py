@@ -166,6 +166,25 @@ def model_health(trailing: DataFrame, model_versions: DataFrame, tolerance: floa
                          healthy.alias("healthy"))
 
 
+def degraded_champions(model_versions: DataFrame, deployments: DataFrame, trailing: DataFrame,
+                       tolerance: float = 1.5) -> DataFrame:
+    """Champions whose trailing error is above ``tolerance`` times their baseline, each with the
+    newest retired version of its task and horizon (NULL: there is none to go back to)."""
+    key = ["task", "horizon_hours"]
+    age = F.struct("created_at", "version_id")
+    state = registry_state(model_versions, deployments).select("version_id", "stage") \
+        .join(model_versions.select("version_id", *key, "created_at"), "version_id")
+    newest = state.groupBy(*key).agg(
+        F.max(F.when(F.col("stage") == "Champion", age)).alias("champion"),
+        F.max(F.when(F.col("stage") == "Retired", age)).alias("retired"))
+    health = model_health(trailing, model_versions, tolerance).filter(F.col("mae") > tolerance * F.col("baseline_mae")) \
+        .select(F.col("model_version_id").alias("degraded_version_id"), "task", "mae", "baseline_mae")
+    return newest.select(*key, F.col("champion.version_id").alias("degraded_version_id"),
+                         F.col("retired.version_id").alias("restored_version_id")) \
+        .join(health, ["degraded_version_id", "task"]) \
+        .select(*key, "degraded_version_id", "mae", "baseline_mae", "restored_version_id")
+
+
 def retrain_decisions(drift: DataFrame, health: DataFrame, training_runs: DataFrame,
                       as_of: datetime = DEFAULT_AS_OF, alerts: AlertConfig = AlertConfig()) -> DataFrame:
     confirmed = drift.agg((F.count_if(F.col("detected")) >= alerts.confirm_drift_events).alias("confirmed_drift"))

@@ -45,7 +45,8 @@ def shared_panel(spark: SparkSession, root: str, provider: str = DEFAULT_PROVIDE
 
 
 def _nan_null(c: str) -> str:
-    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
+    # By its text: DuckDB 2.0 lets some stored NaN values pass isnan() and comparisons.
+    return f"CASE WHEN CAST({c} AS VARCHAR) = 'nan' THEN NULL ELSE {c} END AS {c}"
 
 
 def _range_violation() -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cirrus.operators import drift as D
 from cirrus.operators import lifecycle as L
@@ -43,6 +44,24 @@ def model_health(spark: SparkSession, root: str) -> DataFrame:
     return L.model_health(VF.trailing_performance(verified(spark, root)), load(spark, root, "model_versions"))
 
 
+def rollback_degraded(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Replace champions that have become far worse than their baseline by the newest retired version.
+
+    The promotions are appended to the deployment log below ``out_dir``.
+    """
+    out = out_dir or run_folder(spark, "rollback")
+    versions, known = load(spark, root, "model_versions"), with_run(load(spark, root, "deployments"), out, "deployments")
+    found = L.degraded_champions(versions, known, VF.trailing_performance(verified(spark, root)))
+    # Written first, as the log that it is derived from changes next.
+    path = f"{run_folder(spark, 'degraded')}/champions"
+    found.write.parquet(path)
+    found = spark.read.schema(found.schema).parquet(path)
+    events = found.filter(F.col("restored_version_id").isNotNull()).select(
+        F.col("restored_version_id").alias("model_version_id"), "task", "horizon_hours", F.lit("promote").alias("action"))
+    register_events(events, out, known, actor="rollback")
+    return found
+
+
 def retrain_decisions(spark: SparkSession, root: str) -> DataFrame:
     """Whether and why each task should be retrained."""
     p = shared_panel(spark, root)

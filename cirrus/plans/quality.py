@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cirrus.config import DEFAULT_PROVIDER, HOURLY_COLUMNS, MEASURES, VALID_RANGES
 from cirrus.operators import validation as V
+from cirrus.operators.arrivals import NEEDED_HOURS, serving_gaps
 from cirrus.plans.common import PANEL_CTES_SQL, RANGE_VIOLATION_SQL, load, panel
 from cirrus.session import scratch_path
 
@@ -80,6 +81,28 @@ def validation_report(spark: SparkSession, root: str) -> DataFrame:
     return V.validation_report(load(spark, root, "observations"))
 
 
+def serving_gap_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How often each lag and rolling feature would have been missing in live scoring, per station."""
+    return serving_gaps(panel(spark, root))
+
+
+_GAP_FEATURES = " UNION ALL ".join(
+    f"""SELECT p.location_id, '{feature}' AS feature, p.ingestion_time,
+  (SELECT CASE WHEN count(b.{source}) = {first - last + 1} THEN max(b.ingestion_time) END FROM panel b
+   WHERE b.location_id = p.location_id AND b.observation_time >= p.observation_time - INTERVAL {first} HOUR
+     AND b.observation_time <= p.observation_time - INTERVAL {last} HOUR) AS arrived
+FROM panel p""" for feature, source, first, last in NEEDED_HOURS)
+
+SERVING_GAP_AUDIT_SQL = f"""
+WITH {PANEL_CTES_SQL},
+f AS ({_GAP_FEATURES})
+SELECT location_id, feature, count(arrived) AS training_hours,
+  count(*) FILTER (WHERE arrived <= ingestion_time) AS serving_hours,
+  CASE WHEN count(arrived) > 0 THEN 1 - count(*) FILTER (WHERE arrived <= ingestion_time) / count(arrived) END AS missing_share
+FROM f GROUP BY 1, 2
+"""
+
+
 def missingness(spark: SparkSession, root: str) -> DataFrame:
     """Per station and measure the NULL share, and the station's mean share."""
     return V.missingness(load(spark, root, "observations"))
