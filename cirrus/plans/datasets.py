@@ -125,19 +125,24 @@ def climatology_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 
 def baseline_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """Validation rows of the four temperature baselines in long form (baseline, horizon, label, forecast)."""
+    """Validation rows of the four temperature baselines in long form (baseline, horizon, label, forecast).
+
+    Every part is cut down to the validation hours before anything is joined or grouped.
+    """
     p = shared_panel(spark, root)
     split = DS.chronological_split(p)
+
+    def validation(rows: DataFrame) -> DataFrame:
+        return DS.with_split(rows, p).filter(F.col("split") == "validation").drop("split").dropna(subset=["location_id", "observation_time"])
+
     key = ["location_id", "observation_time", "horizon_hours"]
     wide, names = TG.values_at_offsets(p.select("location_id", "observation_time", "temperature_2m"),
                                        [("temperature_2m", h) for h in TEMPERATURE_HORIZONS])
     arr = F.array(*[F.struct(F.lit(h).cast("int").alias("horizon_hours"),
                              F.col(names[("temperature_2m", h)]).alias("label")) for h in TEMPERATURE_HORIZONS])
-    labels = wide.select("location_id", "observation_time", "temperature_2m", F.inline(arr)) \
-        .join(split.filter(F.col("split") == "validation").select("location_id", "observation_time"),
-              ["location_id", "observation_time"], "left_semi")
-    seasonal = TG.seasonal_naive_forecast(p).groupBy(*key).pivot("season_hours", [24, 168]).agg(F.first("forecast"))
-    clim = DS.climatology_forecast(p, split).withColumnRenamed("forecast", "climatology")
+    labels = validation(wide).select("location_id", "observation_time", "temperature_2m", F.inline(arr))
+    seasonal = validation(TG.seasonal_naive_forecast(p)).groupBy(*key).pivot("season_hours", [24, 168]).agg(F.first("forecast"))
+    clim = validation(DS.climatology_forecast(p, split)).withColumnRenamed("forecast", "climatology")
     joined = labels.join(seasonal, key, "left").join(clim, key, "left")
     arr2 = F.array(*[F.struct(F.lit(name).alias("baseline"), col.alias("forecast")) for name, col in (
         ("persistence", F.col("temperature_2m")), ("seasonal_24", F.col("24")), ("seasonal_168", F.col("168")),
