@@ -66,10 +66,17 @@ def publish_training_set(spark: SparkSession, root: str, out_dir: str) -> DataFr
 
     Returns the manifest rows.
     """
-    p = shared_panel(spark, root)
-    DS.training_set(p).repartition("split", "task", "location_id").sortWithinPartitions("split", "task", "horizon_hours") \
-        .write.mode("overwrite").option("maxRecordsPerFile", 5_000_000).partitionBy("split").parquet(f"{out_dir}/training_set")
-    return write_manifest(DS.dataset_manifest(DS.labelled_hours(p)), out_dir)
+    hours = stored(DS.labelled_hours(shared_panel(spark, root)), "labelled-hours")
+    # An hour has dozens of labels. They are written where the hour is, to one open file per split, because
+    # moving and sorting them takes most of the time.
+    writers = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(writers)
+    spark.conf.set(writers, "4")
+    try:
+        DS.training_set(hours).write.mode("overwrite").option("maxRecordsPerFile", 5_000_000).partitionBy("split").parquet(f"{out_dir}/training_set")
+    finally:
+        spark.conf.set(writers, before)
+    return write_manifest(DS.dataset_manifest(hours), out_dir)
 
 
 def standardize(spark: SparkSession, root: str) -> DataFrame:
